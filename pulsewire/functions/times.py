@@ -23,21 +23,28 @@ def hour_start(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 
 
+# Zone names feeds use in RFC-822 dates, as numeric offsets.
+RFC822_ZONES = {
+    "GMT": "+0000", "UT": "+0000", "UTC": "+0000", "Z": "+0000",
+    "EST": "-0500", "EDT": "-0400", "CST": "-0600", "CDT": "-0500",
+    "MST": "-0700", "MDT": "-0600", "PST": "-0800", "PDT": "-0700",
+}
+
+
 def rfc822_timestamp(text: Column) -> Column:
     """RFC-822 feed dates ('Tue, 03 Mar 2026 10:05:00 GMT', '+0200', 'EST') as UTC.
 
-    The weekday is optional and ignored. Named zones and numeric offsets need
-    different patterns, so both are tried.
+    The weekday is optional and ignored; named zones become numeric offsets,
+    so one pattern (with or without seconds) reads every form.
     """
     body = F.regexp_replace(F.trim(text), r"^[A-Za-z]{3},\s*", "")
     body = F.regexp_replace(body, r"\s+", " ")
     # Single-digit days are padded so one pattern fits both.
     body = F.regexp_replace(body, r"^(\d) ", "0$1 ")
-    named = F.regexp_replace(body, r" (UT|UTC|Z)$", " GMT")
+    for name, offset in RFC822_ZONES.items():
+        body = F.regexp_replace(body, f" {name}$", f" {offset}")
     return F.coalesce(
-        F.try_to_timestamp(named, F.lit("dd MMM yyyy HH:mm:ss z")),
         F.try_to_timestamp(body, F.lit("dd MMM yyyy HH:mm:ss Z")),
-        F.try_to_timestamp(named, F.lit("dd MMM yyyy HH:mm z")),
         F.try_to_timestamp(body, F.lit("dd MMM yyyy HH:mm Z")),
     )
 

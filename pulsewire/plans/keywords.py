@@ -16,7 +16,9 @@ from pulsewire.operators.topk import top_k_per_group
 from pulsewire.plans.headlines import log_records
 from pulsewire.plans.oracle import WORDS_CTE
 
-_RANKED = [F.desc("count"), F.asc("word")]
+def _ranked() -> list:
+    """Greatest count first, ties by word."""
+    return [F.desc("count"), F.asc("word")]
 
 
 def keyword_occurrences(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -31,10 +33,10 @@ def count_keywords(records: DataFrame) -> DataFrame:
 
 def ranked_top(counts: DataFrame, k: int) -> DataFrame:
     """The k rows with the greatest count, ties by word, numbered 1..k."""
-    top = counts.orderBy(*_RANKED).limit(k)
+    top = counts.orderBy(*_ranked()).limit(k)
     # A k-row frame: numbering it in one partition is bounded by k.
     return (top.coalesce(1)
-               .select(F.row_number().over(Window.orderBy(*_RANKED)).cast("int").alias("rank"),
+               .select(F.row_number().over(Window.orderBy(*_ranked())).cast("int").alias("rank"),
                        "word", "count"))
 
 
@@ -78,7 +80,7 @@ def source_keyword_counts(records: DataFrame) -> DataFrame:
 def source_top_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent keywords of each source (null source is its own group)."""
     counts = source_keyword_counts(log_records(spark, tables_dir))
-    top = top_k_per_group(counts, ["source"], _RANKED, k, salt_col="word")
+    top = top_k_per_group(counts, ["source"], _ranked(), k, salt_col="word")
     return top.select("source", F.col("rank").cast("int"), "word", "count")
 
 
@@ -96,7 +98,7 @@ def hourly_top_keywords(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
     counts = (keyword_occurrences(recs, ("ts",))
               .groupBy(hour_start(F.col("ts")).alias("hour"), "word")
               .agg(F.count(F.lit(1)).alias("count")))
-    top = top_k_per_group(counts, ["hour"], _RANKED, k, salt_col="word")
+    top = top_k_per_group(counts, ["hour"], _ranked(), k, salt_col="word")
     return top.select("hour", F.col("rank").cast("int"), "word", "count")
 
 

@@ -119,3 +119,56 @@ def norm_name(v):
 def entity_names(events: list[dict]) -> set[str]:
     return {n for e in events for n in (norm_name(e[c]) for c in
             ("Actor1Name", "Actor2Name", "ActionGeo_FullName")) if n}
+
+
+def _strip_ns(tag: str) -> str:
+    return tag.rsplit("}", 1)[-1]
+
+
+def parse_rfc822(text):
+    from email.utils import parsedate_to_datetime
+    if text is None:
+        return None
+    try:
+        d = parsedate_to_datetime(text.strip())
+    except (TypeError, ValueError, IndexError):
+        return None
+    if d is None or d.tzinfo is None:
+        return None
+    return d.astimezone(timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
+def feed_documents(tables_dir: str):
+    """(fetch row, kind, entries) per fetch; entries are (title, url, ts)."""
+    import xml.etree.ElementTree as ET
+    out = []
+    for r in rows(tables_dir, "feed_fetches"):
+        body, kind, entries = r["body"], None, []
+        try:
+            root = ET.fromstring(body.encode("utf-8")) if body else None
+        except ET.ParseError:
+            root = None
+        if root is not None and _strip_ns(root.tag) == "rss" and root.find("channel") is not None:
+            kind = "rss"
+            for it in root.find("channel").findall("item"):
+                get = lambda n: (it.find(n).text if it.find(n) is not None else None)
+                ts = parse_rfc822(get("pubDate"))
+                entries.append(((get("title") or "").strip(), (get("link") or "").strip(),
+                                ts or r["fetched_at"]))
+        elif root is not None and _strip_ns(root.tag) == "feed":
+            kind = "atom"
+            for it in [e for e in root if _strip_ns(e.tag) == "entry"]:
+                kids = {}
+                links = []
+                for c in it:
+                    t = _strip_ns(c.tag)
+                    if t == "link":
+                        links.append(c)
+                    else:
+                        kids.setdefault(t, c.text)
+                href = next((l.get("href") for l in links if l.get("rel") in (None, "alternate")), None)
+                ts = parse_ts((kids.get("published") or "").strip())
+                entries.append(((kids.get("title") or "").strip(), (href or "").strip(),
+                                ts.replace(microsecond=0) if ts else r["fetched_at"]))
+        out.append((r, kind, entries))
+    return out
