@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulsewire._shipping import ship_by_value
+from pulsewire._shipping import ship_by_value, ship_function
 from pulsewire.plans.headlines import log_records
 from pulsewire.plans.keywords import count_keywords, ranked_top, source_keyword_counts
 from pulsewire.operators.topk import top_k_per_group
@@ -101,6 +101,7 @@ def fetch_replies(spark: SparkSession, prompts: DataFrame, summarise: Summariser
             saved = spark.read.schema(_REPLY_SCHEMA).parquet(reply_table)
         except Exception:
             saved = None
+    ship_function(summarise)
     todo = keyed if saved is None else keyed.join(saved, "prompt_key", "left_anti")
     fresh = todo.select("prompt", "prompt_key").mapInPandas(_call_each(summarise), _REPLY_SCHEMA)
     if reply_table is None:
