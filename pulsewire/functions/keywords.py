@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The dashboard's stop list, as the original application spells it (143
-# distinct words; "just" is listed twice there). Words under three letters can
-# never match a keyword but are kept so the list stays the same.
+# The dashboard's keyword stop list: 144 entries, 143 distinct words ("just"
+# is listed twice). Words under three letters can never match a keyword but
+# stay in the list.
 STOP_WORDS = (
     "the", "a", "an", "and", "or", "but", "in", "on", "at", "to", "for",
     "of", "with", "by", "from", "is", "it", "its", "as", "are", "was",

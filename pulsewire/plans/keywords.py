@@ -135,8 +135,12 @@ def keyword_cooccurrence(spark: SparkSession, tables_dir: str, k: int = 100) ->
     carry that title, so repeated sightings cost no extra pair generation.
     """
     recs = log_records(spark, tables_dir).where(F.col("title").isNotNull())
-    titles = recs.groupBy("title").agg(F.count(F.lit(1)).alias("n"))
-    ws = keyword_set(F.col("title"))
+    # The keyword set is computed once per distinct title, before pairing, so
+    # the pair generator only indexes into a ready array.
+    titles = (recs.groupBy("title").agg(F.count(F.lit(1)).alias("n"))
+                  .select("n", keyword_set(F.col("title")).alias("ws"))
+                  .where(F.size("ws") >= 2))
+    ws = F.col("ws")
     pairs = F.flatten(F.transform(ws, lambda x, i: F.transform(
         F.slice(ws, i + 2, F.greatest(F.size(ws), F.lit(1))),
         lambda y: F.struct(x.alias("word_a"), y.alias("word_b")))))
