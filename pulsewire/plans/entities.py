@@ -20,7 +20,7 @@ from pulsewire.operators.components import group_components
 from pulsewire.operators.substring_join import substring_pairs
 from pulsewire.plans.headlines import log_records
 from pulsewire.plans.world_events import latest_export_url, scan_events
-from pulsewire.session import checkpoint_root, read_table, use_utc
+from pulsewire.session import checkpoint_root, materialize, read_table, use_utc
 
 NAME_FIELDS = ("Actor1Name", "Actor2Name", "ActionGeo_FullName")
 
@@ -66,8 +66,10 @@ def rolled_matches(records: DataFrame, names: DataFrame, shown: int = 3) -> Data
 # ---------------------------------------------------------------- jobs
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed events, written once: the jobs read them for names and for counts."""
     use_utc(spark)
-    return scan_events(read_table(spark, tables_dir, "event_archives"))
+    return materialize(scan_events(read_table(spark, tables_dir, "event_archives")).select(
+        "Actor1Name", "Actor2Name", "ActionGeo_FullName", "AvgTone"), "entity-events")
 
 
 def entity_names(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,3 +69,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a table below the checkpoint root and read it back.
+
+    Used where a plan reads the same intermediate result several times: it is
+    computed once, later reads are plain scans, and the lineage is cut (an
+    executor lost later does not force recomputation from the raw inputs).
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
