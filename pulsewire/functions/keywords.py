@@ -36,14 +36,22 @@ def stop_words() -> list[str]:
     return list(dict.fromkeys(STOP_WORDS))
 
 
+def _stop_list_sql() -> str:
+    return ", ".join("'" + w + "'" for w in stop_words())
+
+
 def keyword_runs(title: Column) -> Column:
     """All maximal runs of 3+ letters a-z of the lower-cased title, left to right."""
     return F.regexp_extract_all(F.lower(title), F.lit(KEYWORD_PATTERN), 1)
 
 
-def is_keyword(word: Column) -> Column:
-    """False for stop words (and, redundantly, words under three letters)."""
-    return ~word.isin(stop_words()) & (F.length(word) >= 3)
+def is_keyword(word: str) -> Column:
+    """False for stop words (and, redundantly, words under three letters).
+
+    ``word`` names a column or lambda variable; the test is one SQL
+    expression, so the 143 literals are sent to Spark in a single call.
+    """
+    return F.expr(f"NOT ({word} IN ({_stop_list_sql()})) AND length({word}) >= 3")
 
 
 def explode_keywords(df: DataFrame, title: str = "title", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -53,10 +61,11 @@ def explode_keywords(df: DataFrame, title: str = "title", keep: tuple[str, ...]
     Null or empty titles give no rows. Works on batch and streaming frames.
     """
     return (df.select(*keep, F.posexplode(keyword_runs(F.col(title))).alias("pos", "word"))
-              .where(is_keyword(F.col("word"))))
+              .where(is_keyword("word")))
 
 
-def keyword_set(title: Column) -> Column:
-    """The distinct keywords of a title as a sorted array."""
-    return F.array_sort(F.array_distinct(
-        F.filter(keyword_runs(title), lambda w: is_keyword(w))))
+def keyword_set(title: str) -> Column:
+    """The distinct keywords of the title column ``title`` as a sorted array."""
+    return F.expr(
+        f"array_sort(array_distinct(filter(regexp_extract_all(lower(`{title}`), "
+        f"'{KEYWORD_PATTERN}', 1), w -> NOT (w IN ({_stop_list_sql()})))))")

@@ -4,8 +4,8 @@ Items are linked when they share a group (a bipartite graph of groups and
 items). Labels propagate as minima: each group takes the least label of its
 items, each item the least label of its groups, until nothing changes. Each
 round is two hash aggregations; no pairs of items are ever formed, so a group
-with many items costs linear work. Labels are checkpointed each round to keep
-the lineage short.
+with many items costs linear work. Each round's labels are written once as a
+table, which keeps the lineage short and lets the change check read them back.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsewire.session import materialize
+
 
 def group_components(memberships: DataFrame, group_col: str, item_col: str,
                      max_rounds: int = 100) -> DataFrame:
@@ -21,20 +23,19 @@ def group_components(memberships: DataFrame, group_col: str, item_col: str,
     ``memberships`` has one row per (group, item). The loop stops when a round
     changes no label; the number of rounds grows with the component diameter.
     """
-    m = (memberships.select(F.col(group_col).alias("g"), F.col(item_col).alias("i"))
-                    .where(F.col("g").isNotNull() & F.col("i").isNotNull())
-                    .distinct()
-                    .checkpoint())
-    labels = m.select("i").distinct().withColumn("c", F.col("i")).checkpoint()
+    m = materialize(memberships.select(F.col(group_col).alias("g"), F.col(item_col).alias("i"))
+                               .where(F.col("g").isNotNull() & F.col("i").isNotNull())
+                               .distinct(), "components-members")
+    labels = materialize(m.select("i").distinct().withColumn("c", F.col("i")), "components-labels")
     for _ in range(max_rounds):
         group_min = m.join(labels, "i").groupBy("g").agg(F.min("c").alias("gc"))
-        item_min = (m.join(group_min, "g").groupBy("i").agg(F.min("gc").alias("nc")))
-        new = (labels.join(item_min, "i", "left")
-                     .select("i", F.least("c", F.coalesce("nc", "c")).alias("c"))
-                     .checkpoint())
-        changed = new.join(labels.withColumnRenamed("c", "old"), "i") \
-                     .where(F.col("c") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+        item_min = m.join(group_min, "g").groupBy("i").agg(F.min("gc").alias("nc"))
+        new = materialize(
+            labels.join(item_min, "i", "left")
+                  .select("i", F.least("c", F.coalesce("nc", "c")).alias("c"),
+                          F.coalesce(F.col("nc") < F.col("c"), F.lit(False)).alias("moved")),
+            "components-labels")
+        labels = new.select("i", "c")
+        if new.where("moved").limit(1).count() == 0:
             break
     return labels.select(F.col("i").alias(item_col), F.col("c").alias("component"))

@@ -68,7 +68,7 @@ def rolled_matches(records: DataFrame, names: DataFrame, shown: int = 3) -> Data
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed events, written once: the jobs read them for names and for counts."""
     use_utc(spark)
-    return materialize(scan_events(read_table(spark, tables_dir, "event_archives")).select(
+    return materialize(scan_events(read_table(spark, tables_dir, "event_archives", spread_rows=False)).select(
         "Actor1Name", "Actor2Name", "ActionGeo_FullName", "AvgTone"), "entity-events")
 
 
@@ -96,7 +96,7 @@ def latest_export_entity_matches(spark: SparkSession, tables_dir: str) -> DataFr
     """All headlines matched against the names of the single latest export only."""
     use_utc(spark)
     latest = latest_export_url(read_table(spark, tables_dir, "export_manifests"))
-    events = scan_events(read_table(spark, tables_dir, "event_archives"), only=latest)
+    events = scan_events(read_table(spark, tables_dir, "event_archives", spread_rows=False), only=latest)
     return rolled_matches(log_records(spark, tables_dir), entity_dictionary(events))
 
 

@@ -138,7 +138,7 @@ def keyword_cooccurrence(spark: SparkSession, tables_dir: str, k: int = 100) ->
     # The keyword set is computed once per distinct title, before pairing, so
     # the pair generator only indexes into a ready array.
     titles = (recs.groupBy("title").agg(F.count(F.lit(1)).alias("n"))
-                  .select("n", keyword_set(F.col("title")).alias("ws"))
+                  .select("n", keyword_set("title").alias("ws"))
                   .where(F.size("ws") >= 2))
     ws = F.col("ws")
     pairs = F.flatten(F.transform(ws, lambda x, i: F.transform(
@@ -170,7 +170,7 @@ def near_duplicate_headlines(spark: SparkSession, tables_dir: str,
     """Pairs of distinct titles whose keyword sets have Jaccard similarity >= threshold."""
     recs = log_records(spark, tables_dir).where(F.col("title").isNotNull())
     sets = (recs.select("title").distinct()
-                .select("title", keyword_set(F.col("title")).alias("ws"))
+                .select("title", keyword_set("title").alias("ws"))
                 .where(F.size("ws") >= min_words))
     pairs = jaccard_self_join(sets, "title", "ws", threshold)
     return pairs.select(F.col("id_a").alias("title_a"), F.col("id_b").alias("title_b"),

@@ -51,7 +51,7 @@ def latest_export_url(manifests: DataFrame) -> DataFrame:
 
 def _archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, "event_archives")
+    return read_table(spark, tables_dir, "event_archives", spread_rows=False)
 
 
 def export_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,7 +229,8 @@ def world_events_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     out = run_folder(spark, "world-events-load")
     events_path, _ = load_world_events(spark, read_table(spark, tables_dir, "export_manifests"),
-                                       read_table(spark, tables_dir, "event_archives"), out)
+                                       read_table(spark, tables_dir, "event_archives",
+                                                  spread_rows=False), out)
     return spark.read.parquet(events_path).select(*SCAN_COLUMNS)
 
 

@@ -36,9 +36,38 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """Read one landed table ``<tables_dir>/<name>.parquet``.
+
+    With ``spread_rows`` a table that scans as fewer partitions than the
+    cluster has cores is spread over them first (see :func:`spread`).
+    """
+    df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    return spread(df) if spread_rows else df
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread a frame that has fewer partitions than the cluster has cores.
+
+    The jobs do CPU-heavy work per row (JSON, XML and TSV parsing, regexes,
+    unzipping) before their first shuffle. A small input stored as one file
+    would do all of it in one task; large inputs already scan as many
+    partitions and are returned unchanged, so no shuffle is added at scale.
+    """
+    target = spread_target(df, partitions)
+    return df if target is None else df.repartition(target)
+
+
+def spread_target(df: DataFrame, partitions: int | None = None) -> int | None:
+    """Partition count to spread ``df`` to, or None when it is spread enough.
+
+    Call it on a plain scan: on a plan with a shuffle, counting partitions
+    would run the shuffle early.
+    """
+    if df.isStreaming:
+        return None
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return None if df.rdd.getNumPartitions() >= target else target
 
 
 def checkpoint_root(spark: SparkSession) -> str:

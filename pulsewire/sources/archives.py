@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from pulsewire._shipping import ship_by_value
-from pulsewire.functions.numbers import lenient_double
+from pulsewire.functions.numbers import DECIMAL_NUMBER
+from pulsewire.session import spread_target
 
 ship_by_value(__name__)
 
@@ -138,9 +139,13 @@ def unzip_archives(archives: DataFrame, only: DataFrame | None = None) -> DataFr
     (a frame with an archive_url column) keeps just those archives; it is
     applied before anything is unzipped.
     """
+    target = spread_target(archives)
     picked = first_downloads(archives).select("archive_url", "content")
     if only is not None:
         picked = picked.join(only.select("archive_url").distinct(), "archive_url", "left_semi")
+    # Few stored partitions: spread the archives so each task unzips some.
+    if target is not None:
+        picked = picked.repartition(target)
     return picked.mapInPandas(_unzip_first_member, _UNZIPPED)
 
 
@@ -174,14 +179,26 @@ def parse_event_lines(lines: DataFrame, max_fields: int = len(EVENT_COLUMNS)) ->
                          F.from_csv("line", _EVENT_DDL,
                                     {"sep": "\t", "quote": '"', "escape": '"',
                                      "mode": "PERMISSIVE", "nullValue": "\u0000"}).alias("e"))
-    cols = []
-    for name in EVENT_COLUMNS:
-        raw = F.col(f"e.{name}")
-        clean = F.when(~raw.isin(list(MISSING_TOKENS)), raw)
-        if name in NUMERIC_COLUMNS:
-            clean = lenient_double(clean)
-        cols.append(clean.alias(name))
-    return parsed.select("archive_url", "line_no", *cols)
+    # One SQL expression per column, sent in a single call: building 61
+    # cleaned columns as Column objects costs thousands of round trips.
+    return parsed.selectExpr("archive_url", "line_no", *[_clean_sql(c) for c in EVENT_COLUMNS])
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_MISSING_SQL = ", ".join(_sql_text(t) for t in MISSING_TOKENS)
+
+
+def _clean_sql(name: str) -> str:
+    """SQL for one event column: missing tokens as null, numbers as doubles."""
+    raw = f"e.`{name}`"
+    clean = f"CASE WHEN {raw} IN ({_MISSING_SQL}) THEN NULL ELSE {raw} END"
+    if name in NUMERIC_COLUMNS:
+        clean = (f"CASE WHEN ({clean}) RLIKE {_sql_text(DECIMAL_NUMBER)} "
+                 f"THEN TRY_CAST(({clean}) AS DOUBLE) END")
+    return f"{clean} AS `{name}`"
 
 
 def dropped_lines(lines: DataFrame, max_fields: int = len(EVENT_COLUMNS)) -> DataFrame:
