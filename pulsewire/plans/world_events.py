@@ -234,29 +234,49 @@ def world_events_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(events_path).select(*SCAN_COLUMNS)
 
 
-def merge_world_events(spark: SparkSession, table_path: str | None, updates: DataFrame,
-                       out_path: str) -> str:
-    """Upsert parsed events into the event table keyed by GLOBALEVENTID.
+def event_block(key: str, block_digits: int = 6) -> F.Column:
+    """Partition of an event key column: its text without the last ``block_digits`` characters.
+
+    Event IDs grow with time, so the IDs of one export share one or two blocks
+    and a merge rewrites only those. Any text key maps to exactly one block.
+    """
+    return F.expr(f"CASE WHEN length(`{key}`) > {block_digits} "
+                  f"THEN substring(`{key}`, 1, length(`{key}`) - {block_digits}) ELSE '_' END")
+
+
+MERGE_COLUMNS = ["GLOBALEVENTID", "archive_url", "line_no", "SQLDATE", "DATEADDED",
+                 "ActionGeo_CountryCode", "AvgTone"]
+
+
+def merge_world_events(spark: SparkSession, table_dir: str, updates: DataFrame) -> str:
+    """Upsert parsed events into the event table at ``table_dir``, keyed by GLOBALEVENTID.
 
     Per ID the row with the greatest (DATEADDED, archive_url, line_no) wins, so
-    merging in any order or grouping, or merging an archive again, gives the same
-    table. ``table_path`` is the current version (None for a new table);
-    the merged version is written to ``out_path``.
+    merging in any order or grouping, or merging an archive again, gives the
+    same table. The table is partitioned by ID block; only the blocks the
+    updates touch are read, merged (in a staging folder) and overwritten.
     """
-    cols = ["GLOBALEVENTID", "archive_url", "line_no", "SQLDATE", "DATEADDED",
-            "ActionGeo_CountryCode", "AvgTone"]
-    new = updates.where(F.col(EVENT_KEY).isNotNull()).select(*cols)
-    current = spark.read.parquet(table_path).select(*cols) if table_path else None
+    new = (updates.where(F.col(EVENT_KEY).isNotNull()).select(*MERGE_COLUMNS)
+                  .withColumn("block", event_block(EVENT_KEY)))
+    staging = run_folder(spark, "event-merge-staging")
+    try:
+        current = spark.read.parquet(table_dir)
+    except Exception:
+        current = None
+    if current is not None:
+        touched = new.select("block").distinct()
+        current = current.join(touched, "block", "left_semi").select(*MERGE_COLUMNS, "block")
     merged = merge_latest(current, new, [EVENT_KEY], list(EVENT_ORDER))
-    merged.write.mode("overwrite").parquet(out_path)
-    return out_path
+    merged.write.mode("overwrite").partitionBy("block").parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite")
+          .option("partitionOverwriteMode", "dynamic").partitionBy("block").parquet(table_dir))
+    return table_dir
 
 
 def world_events_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event table after merging every archive's events, keyed by event ID."""
     use_utc(spark)
-    out = run_folder(spark, "world-events-merge")
-    path = merge_world_events(spark, None, scan_events(_archives(spark, tables_dir)),
-                              out + "/v1")
-    return spark.read.parquet(path).select("GLOBALEVENTID", "archive_url", "SQLDATE",
-                                           "ActionGeo_CountryCode", "AvgTone")
+    table = run_folder(spark, "world-events-merge") + "/events"
+    merge_world_events(spark, table, scan_events(_archives(spark, tables_dir)))
+    return spark.read.parquet(table).select("GLOBALEVENTID", "archive_url", "SQLDATE",
+                                            "ActionGeo_CountryCode", "AvgTone")

@@ -156,3 +156,18 @@ def test_mentions_by_hour_and_share(spark, sf001):
     share = {r.source: (r.titled, r.matched) for r in
              entities.entity_match_share_by_source(spark, sf001).collect()}
     assert share == {s: (titled[s], matched[s]) for s in titled}
+
+
+def test_world_events_merge_keeps_latest_per_id(spark, sf001):
+    best = {}
+    for e in brute.world_events(sf001):
+        k = e["GLOBALEVENTID"]
+        if k is None:
+            continue
+        rank = (e["DATEADDED"] is not None, e["DATEADDED"] or "", e["archive_url"], e["line_no"])
+        if k not in best or rank > best[k][0]:
+            best[k] = (rank, e)
+    got = {r.GLOBALEVENTID: (r.archive_url, r.SQLDATE, r.ActionGeo_CountryCode, r.AvgTone)
+           for r in world_events.world_events_merge(spark, sf001).collect()}
+    assert got == {k: (e["archive_url"], e["SQLDATE"], e["ActionGeo_CountryCode"], e["AvgTone"])
+                   for k, (_, e) in best.items()}
