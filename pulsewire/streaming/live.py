@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulsewire.plans.headlines import count_by_hour, count_by_source
 from pulsewire.plans.keywords import count_keywords
-from pulsewire.sources.headline_log import LOG_LINES_SCHEMA, headline_records
+from pulsewire.sources.headline_log import HEADLINE_SCHEMA, LOG_LINES_SCHEMA, headline_records
 
 WATERMARK_DELAY = "2 hours"
 MAX_FILES_PER_TRIGGER = 5
@@ -47,6 +47,20 @@ def headline_stream(spark: SparkSession, landing_dir: str,
     return headline_records(lines)
 
 
+def json_log_stream(spark: SparkSession, log_dir: str,
+                    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """Headline records of a JSON Lines headline log directory, read as a stream.
+
+    Reads the log the feed ingestion writes (one JSON object per line) with
+    the fixed four-field schema, never inferring one; broken lines become
+    all-null records and blank lines are skipped.
+    """
+    return (spark.readStream.schema(HEADLINE_SCHEMA)
+                 .option("maxFilesPerTrigger", max_files_per_trigger)
+                 .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
+                 .json(log_dir))
+
+
 def view_builders() -> dict[str, Callable[[DataFrame], DataFrame]]:
     """The aggregation behind each live view."""
     return {
@@ -67,12 +81,16 @@ def _publisher(spark: SparkSession, name: str, table_dir: str):
 def start_live_views(spark: SparkSession, landing_dir: str, state_dir: str,
                      available_now: bool = False,
                      max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
-                     views: tuple[str, ...] = tuple(VIEW_SCHEMAS)) -> dict[str, StreamingQuery]:
+                     views: tuple[str, ...] = tuple(VIEW_SCHEMAS),
+                     log_format: str = "lines") -> dict[str, StreamingQuery]:
     """Start each live view once; a view already running is left alone.
 
     Returns the running query of every requested view. ``state_dir`` holds one
-    checkpoint and one published table per view.
+    checkpoint and one published table per view. ``log_format`` is 'lines'
+    for landed log-line files (``headline_stream``) or 'jsonl' for a JSON
+    Lines log directory (``json_log_stream``).
     """
+    source = {"lines": headline_stream, "jsonl": json_log_stream}[log_format]
     running = {q.name: q for q in spark.streams.active}
     started: dict[str, StreamingQuery] = {}
     records = None
@@ -83,7 +101,7 @@ def start_live_views(spark: SparkSession, landing_dir: str, state_dir: str,
             started[name] = running[name]
             continue
         if records is None:
-            records = headline_stream(spark, landing_dir, max_files_per_trigger)
+            records = source(spark, landing_dir, max_files_per_trigger)
         writer = (build(records).writeStream.outputMode("complete").queryName(name)
                   .option("checkpointLocation", f"{state_dir}/checkpoints/{name}")
                   .foreachBatch(_publisher(spark, name, f"{state_dir}/views/{name}")))

@@ -99,3 +99,26 @@ def test_restart_neither_loses_nor_recounts(spark, tmp_dir):
     q.stop()
     assert rows_of(live.read_view(spark, "by_source")) == \
         rows_of(count_by_source(batch_records(spark, FILES)))
+
+
+def test_feed_log_streams_into_live_views(spark, tmp_dir):
+    from pulsewire.plans.feeds import ingest_feeds
+    # Made-up feed documents for the test.
+    rss = ('<?xml version="1.0"?>\n<rss version="2.0"><channel><title>X</title>'
+           '<item><title>Oil talks resume</title><link>http://a/1</link>'
+           '<pubDate>Tue, 03 Mar 2026 10:05:00 GMT</pubDate></item>'
+           '<item><title>Oil prices climb</title><link>http://a/2</link></item></channel></rss>')
+    fetches = spark.createDataFrame(
+        [(1, "wire-a", dt.datetime(2026, 3, 3, 12), 200, rss),
+         (2, "wire-b", dt.datetime(2026, 3, 3, 13), 503, "<html>busy</html>")],
+        "fetch_id long, source string, fetched_at timestamp, http_status int, body string")
+    log = os.path.join(tmp_dir, "log")
+    entries = ingest_feeds(spark, fetches, log, tmp_dir + "/status", tmp_dir + "/entries")
+    queries = live.start_live_views(spark, log, tmp_dir + "/live", available_now=True,
+                                    log_format="jsonl")
+    for q in queries.values():
+        q.awaitTermination()
+    assert rows_of(live.read_view(spark, "by_source")) == rows_of(count_by_source(entries))
+    assert rows_of(live.read_view(spark, "by_window")) == rows_of(count_by_hour(entries))
+    assert {r.word: r["count"] for r in live.read_view(spark, "top_words").collect()} == \
+        {"oil": 2, "talks": 1, "resume": 1, "prices": 1, "climb": 1}
