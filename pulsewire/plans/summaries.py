@@ -3,13 +3,15 @@
 The summariser is any function from prompt text to reply text supplied by the
 caller (for instance a client of a hosted model). It runs on executors, one
 call per row, inside ``mapInPandas``; a failure or a null reply falls back to
-the digest for that row only. Replies are saved to a table keyed by the prompt,
-so running the job again reuses them instead of calling again.
+the digest for that row only. Each reply is saved as soon as it arrives, as a
+small file named by the prompt's SHA-256 in a shared reply folder, so a task
+that Spark runs again (or a later run) reuses it instead of calling again.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -21,6 +23,7 @@ from pulsewire._shipping import ship_by_value, ship_function
 from pulsewire.plans.headlines import log_records
 from pulsewire.plans.keywords import count_keywords, ranked_top, source_keyword_counts
 from pulsewire.operators.topk import top_k_per_group
+from pulsewire.session import run_folder
 
 ship_by_value(__name__)
 
@@ -71,50 +74,76 @@ def source_digests(records: DataFrame, k: int = 10) -> DataFrame:
     return words.withColumn("digest", digest_text(F.col("keywords")))
 
 
-def _call_each(summarise: Summariser) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _call_each(summarise: Summariser, reply_dir: str | None
+               ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store = None
+        if reply_dir is not None:
+            from pyarrow import fs as pafs
+            filesystem, root = pafs.FileSystem.from_uri(reply_dir)
+            filesystem.create_dir(root, recursive=True)
+            store = (filesystem, root)
         for batch in batches:
             replies = []
-            for prompt in batch["prompt"]:
-                try:
-                    reply = summarise(prompt)
-                except Exception:
-                    reply = None
-                replies.append(reply.strip() if isinstance(reply, str) else None)
+            for key, prompt in zip(batch["prompt_key"], batch["prompt"]):
+                reply = _saved_reply(store, key)
+                if reply is None:
+                    try:
+                        reply = summarise(prompt)
+                    except Exception:
+                        reply = None
+                    reply = reply.strip() if isinstance(reply, str) else None
+                    if reply is not None:
+                        _save_reply(store, key, reply)
+                replies.append(reply)
             yield pd.DataFrame({"prompt_key": batch["prompt_key"], "reply": replies})
     return run
 
 
+def _saved_reply(store, key: str) -> str | None:
+    if store is None:
+        return None
+    filesystem, root = store
+    try:
+        with filesystem.open_input_stream(f"{root}/{key}.txt") as f:
+            return f.read().decode("utf-8")
+    except (FileNotFoundError, OSError):
+        return None
+
+
+def _save_reply(store, key: str, reply: str) -> None:
+    if store is None:
+        return
+    filesystem, root = store
+    # Write under a unique name, then move into place, so readers never see
+    # half a reply; two tasks racing write the same text.
+    tmp = f"{root}/.{key}.{uuid.uuid4().hex}"
+    with filesystem.open_output_stream(tmp) as f:
+        f.write(reply.encode("utf-8"))
+    filesystem.move(tmp, f"{root}/{key}.txt")
+
+
 def fetch_replies(spark: SparkSession, prompts: DataFrame, summarise: Summariser | None,
-                  reply_table: str | None = None) -> DataFrame:
+                  reply_dir: str | None = None) -> DataFrame:
     """(prompt_key, reply) for every distinct prompt; reply is null on failure.
 
-    With ``reply_table`` set, replies already saved there are reused and new
-    ones are appended, so a rerun never calls the summariser again for them.
+    ``reply_dir`` is the shared folder replies are saved in (a path or a URI
+    pyarrow understands, such as file://, hdfs:// or s3://); by default a new
+    folder below the checkpoint root.
     """
     keyed = prompts.select("prompt", prompt_key(F.col("prompt")).alias("prompt_key")).distinct()
     if summarise is None:
         return keyed.select("prompt_key", F.lit(None).cast("string").alias("reply"))
-    saved = None
-    if reply_table is not None:
-        try:
-            saved = spark.read.schema(_REPLY_SCHEMA).parquet(reply_table)
-        except Exception:
-            saved = None
+    if reply_dir is None:
+        reply_dir = run_folder(spark, "summary-replies")
     ship_function(summarise)
-    todo = keyed if saved is None else keyed.join(saved, "prompt_key", "left_anti")
-    fresh = todo.select("prompt", "prompt_key").mapInPandas(_call_each(summarise), _REPLY_SCHEMA)
-    if reply_table is None:
-        return fresh
-    fresh.where(F.col("reply").isNotNull()).write.mode("append").parquet(reply_table)
-    return spark.read.schema(_REPLY_SCHEMA).parquet(reply_table).join(
-        keyed.select("prompt_key"), "prompt_key", "right")
+    return keyed.mapInPandas(_call_each(summarise, reply_dir), _REPLY_SCHEMA)
 
 
 def summarise_rows(spark: SparkSession, rows: DataFrame, summarise: Summariser | None,
-                   reply_table: str | None = None) -> DataFrame:
+                   reply_dir: str | None = None) -> DataFrame:
     """Add origin and summary to rows carrying prompt and digest."""
-    replies = fetch_replies(spark, rows.select("prompt"), summarise, reply_table)
+    replies = fetch_replies(spark, rows.select("prompt"), summarise, reply_dir)
     joined = rows.withColumn("prompt_key", prompt_key(F.col("prompt"))) \
                  .join(replies, "prompt_key", "left")
     return (joined.withColumn("origin", F.when(F.col("reply").isNotNull(), "model")
@@ -136,16 +165,16 @@ def summary_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def summaries(spark: SparkSession, tables_dir: str, summarise: Summariser | None = None,
-              reply_table: str | None = None) -> DataFrame:
+              reply_dir: str | None = None) -> DataFrame:
     """Per source: the summariser's reply, or the digest where it is missing or fails."""
     rows = source_digests(log_records(spark, tables_dir)) \
         .withColumn("prompt", prompt_text(F.col("keywords")))
-    out = summarise_rows(spark, rows, summarise, reply_table)
+    out = summarise_rows(spark, rows, summarise, reply_dir)
     return out.select("source", "keywords", "origin", "summary")
 
 
 def keyword_summary(spark: SparkSession, tables_dir: str, summarise: Summariser | None = None,
-                    reply_table: str | None = None, k: int = 10) -> DataFrame:
+                    reply_dir: str | None = None, k: int = 10) -> DataFrame:
     """The dashboard's single summary of the top-k keywords.
 
     origin is 'empty' with a waiting message when there is no keyword,
@@ -158,7 +187,7 @@ def keyword_summary(spark: SparkSession, tables_dir: str, summarise: Summariser
     rows = one.withColumn("prompt", prompt_text(F.col("keywords"))) \
               .withColumn("digest", digest_text(F.col("keywords")))
     has_words = rows.where(F.col("keywords") != "")
-    answered = summarise_rows(spark, has_words, summarise, reply_table) \
+    answered = summarise_rows(spark, has_words, summarise, reply_dir) \
         .select("keywords", "origin", "summary")
     empty = (rows.where(F.col("keywords") == "")
                  .select("keywords", F.lit("empty").alias("origin"),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import collections
 
-from pyspark.sql import functions as F
 
 import brute
 from pulsewire.plans import entities

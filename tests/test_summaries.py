@@ -57,3 +57,19 @@ def test_keyword_summary(spark, sf0001):
     assert row.origin == "digest" and row.keywords in row.summary
     (row,) = summaries.keyword_summary(spark, sf0001, lambda p: " fine ").collect()
     assert (row.origin, row.summary) == ("model", "fine")
+
+
+def test_saved_replies_are_reused(spark, sf0001, tmp_dir):
+    log = tmp_dir + "/calls.log"
+
+    def logged(prompt):
+        # A made-up summariser for the test that records every call.
+        with open(log, "a") as f:
+            f.write("x\n")
+        return "reply"
+    first = summaries.summaries(spark, sf0001, logged, tmp_dir + "/saved").collect()
+    n_calls = len(open(log).read().split())
+    assert n_calls == len({r.keywords for r in first})
+    again = summaries.summaries(spark, sf0001, logged, tmp_dir + "/saved").collect()
+    assert len(open(log).read().split()) == n_calls
+    assert {r.source: r.summary for r in again} == {r.source: r.summary for r in first}
