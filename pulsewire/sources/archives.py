@@ -113,14 +113,17 @@ def _is_file_scan(df: DataFrame) -> bool:
         return False
 
 
-def first_downloads(archives: DataFrame) -> DataFrame:
+def first_downloads(archives: DataFrame, file_scan: bool | None = None) -> DataFrame:
     """One download per archive_url: the one fetched earliest.
 
     On a file scan the choice is made on (archive_url, fetched_at, file, row)
     keys alone, so archive bytes are neither shuffled nor read twice; the key
-    table (one row per archive) is joined back to the scan.
+    table (one row per archive) is joined back to the scan. ``file_scan`` says
+    whether ``archives`` is a plain file scan (None: find out).
     """
-    if not _is_file_scan(archives):
+    if file_scan is None:
+        file_scan = _is_file_scan(archives)
+    if not file_scan:
         w = Window.partitionBy("archive_url").orderBy("fetched_at", F.xxhash64("content"))
         return (archives.withColumn("_n", F.row_number().over(w))
                         .where(F.col("_n") == 1).drop("_n"))
@@ -132,7 +135,8 @@ def first_downloads(archives: DataFrame) -> DataFrame:
     return keyed.join(pick, ["_file", "_row"], "left_semi").drop("_file", "_row")
 
 
-def unzip_archives(archives: DataFrame, only: DataFrame | None = None) -> DataFrame:
+def unzip_archives(archives: DataFrame, only: DataFrame | None = None,
+                   file_scan: bool | None = None) -> DataFrame:
     """Status rows and lines of the first download of every archive.
 
     Columns: archive_url, ok, line_no (null on the status row), line. ``only``
@@ -140,7 +144,7 @@ def unzip_archives(archives: DataFrame, only: DataFrame | None = None) -> DataFr
     applied before anything is unzipped.
     """
     target = spread_target(archives)
-    picked = first_downloads(archives).select("archive_url", "content")
+    picked = first_downloads(archives, file_scan).select("archive_url", "content")
     if only is not None:
         picked = picked.join(only.select("archive_url").distinct(), "archive_url", "left_semi")
     # Few stored partitions: spread the archives so each task unzips some.

@@ -195,23 +195,26 @@ STATUS_SCHEMA = T.StructType([T.StructField("archive_url", T.StringType()),
 
 
 def start_event_loading(spark: SparkSession, landing_dir: str, state_dir: str,
-                        available_now: bool = False) -> StreamingQuery:
+                        available_now: bool = False,
+                        max_files_per_trigger: int = 5) -> StreamingQuery:
     """Load downloaded archives as they land; a URL already seen adds nothing.
 
-    Each batch unzips only archives whose URL no earlier batch has seen, from
-    their earliest download in the batch, appends their events and records
-    each archive's status (unreadable archives are reported there).
+    Downloads arrive in fetched_at order. Each batch unzips only archives
+    whose URL no earlier batch has seen, from their earliest download in the
+    batch, appends their events and records each archive's status
+    (unreadable archives are reported there).
     """
     events_dir = f"{state_dir}/tables/world_events"
     status_dir = f"{state_dir}/tables/archive_status"
-    downloads = (spark.readStream.schema(ARCHIVE_SCHEMA).option("maxFilesPerTrigger", 1)
+    downloads = (spark.readStream.schema(ARCHIVE_SCHEMA)
+                      .option("maxFilesPerTrigger", max_files_per_trigger)
                       .parquet(landing_dir))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         seen = read_batches(spark, status_dir, STATUS_SCHEMA, keep_batch=True) \
             .where(F.col("batch_id") < batch_id)
         fresh = batch.join(seen.select("archive_url"), "archive_url", "left_anti")
-        unzipped = unzip_archives(fresh).persist()
+        unzipped = unzip_archives(fresh, file_scan=False).persist()
         status = unzipped.where(F.col("line_no").isNull()).select("archive_url", "ok")
         lines = unzipped.where(F.col("line_no").isNotNull()).select("archive_url", "line_no", "line")
         parse_event_lines(lines).write.mode("overwrite").parquet(
