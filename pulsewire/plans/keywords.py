@@ -15,6 +15,7 @@ from pulsewire.operators.similarity_join import jaccard_self_join
 from pulsewire.operators.topk import top_k_per_group
 from pulsewire.plans.headlines import log_records
 from pulsewire.plans.oracle import WORDS_CTE
+from pulsewire.session import materialize
 
 def _ranked() -> list:
     """Greatest count first, ties by word."""
@@ -128,31 +129,61 @@ SELECT word, min(ts) AS first_ts, date_trunc('hour', min(ts) AT TIME ZONE 'UTC')
 FROM words WHERE ts IS NOT NULL GROUP BY word"""
 
 
-def keyword_cooccurrence(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    """The k keyword pairs shared by the most records; each record counts a pair once.
-
-    Pairs are formed once per distinct title and weighted by how many records
-    carry that title, so repeated sightings cost no extra pair generation.
-    """
-    recs = log_records(spark, tables_dir).where(F.col("title").isNotNull())
-    # The keyword set is computed once per distinct title, before pairing, so
-    # the pair generator only indexes into a ready array.
-    titles = (recs.groupBy("title").agg(F.count(F.lit(1)).alias("n"))
-                  .select("n", keyword_set("title").alias("ws"))
-                  .where(F.size("ws") >= 2))
+def _pairs(sets: DataFrame) -> DataFrame:
+    """(word_a, word_b, count): every pair of a sorted set, weighted by ``n``."""
     ws = F.col("ws")
     pairs = F.flatten(F.transform(ws, lambda x, i: F.transform(
         F.slice(ws, i + 2, F.greatest(F.size(ws), F.lit(1))),
         lambda y: F.struct(x.alias("word_a"), y.alias("word_b")))))
-    counts = (titles.select("n", F.explode(pairs).alias("p"))
-                    .groupBy(F.col("p.word_a").alias("word_a"), F.col("p.word_b").alias("word_b"))
-                    .agg(F.sum("n").alias("count")))
+    return (sets.where(F.size("ws") >= 2).select("n", F.explode(pairs).alias("p"))
+                .groupBy(F.col("p.word_a").alias("word_a"), F.col("p.word_b").alias("word_b"))
+                .agg(F.sum("n").alias("count")))
+
+
+def top_cooccurring_pairs(records: DataFrame, k: int = 100, seed_words: int = 45) -> DataFrame:
+    """The k keyword pairs shared by the most records, exactly, without pairing rare words.
+
+    A pair cannot be shared by more records than either word appears in.
+    First the pairs among the ``seed_words`` most frequent words are counted;
+    the k-th best of those counts, L, is a lower bound on the true k-th best.
+    Then only words appearing in at least L records are paired, which still
+    covers every pair with count >= L, so the top k is exact while long
+    titles no longer pair all of their rare words.
+    """
+    spark = records.sparkSession
+    titles = materialize(
+        records.where(F.col("title").isNotNull())
+               .groupBy("title").agg(F.count(F.lit(1)).alias("n"))
+               .select("n", keyword_set("title").alias("ws"))
+               .where(F.size("ws") >= 2)
+               .withColumn("tid", F.monotonically_increasing_id()), "cooccurrence-titles")
+    occurrences = titles.select("tid", "n", F.explode("ws").alias("w"))
+    word_freq = occurrences.groupBy("w").agg(F.sum("n").alias("f"))
+    # A fixed number of words (seed_words) comes to the driver.
+    seeds = [r.w for r in word_freq.orderBy(F.desc("f"), "w").limit(seed_words).collect()]
+    seed_sets = titles.select("n", F.array_intersect(
+        "ws", F.array(*[F.lit(w) for w in seeds]) if seeds else F.array().cast("array<string>")
+    ).alias("ws"))
+    best = [r["count"] for r in _pairs(seed_sets).orderBy(F.desc("count")).limit(k).collect()]
+    bound = best[-1] if len(best) == k else 1
+    frequent = word_freq.where(F.col("f") >= bound).select("w")
+    kept = (occurrences.join(frequent, "w", "left_semi")
+                       .groupBy("tid", "n").agg(F.array_sort(F.collect_list("w")).alias("ws")))
     order = [F.desc("count"), F.asc("word_a"), F.asc("word_b")]
-    top = counts.orderBy(*order).limit(k).coalesce(1)
+    top = _pairs(kept).orderBy(*order).limit(k).coalesce(1)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "word_a", "word_b", "count")
 
 
+def keyword_cooccurrence(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The k keyword pairs that share the most records; each record counts a pair once.
+
+    Pairs are formed per distinct title, weighted by how many records carry
+    it, and only between words frequent enough to reach the top k.
+    """
+    return top_cooccurring_pairs(log_records(spark, tables_dir), k)
+
+
 KEYWORD_COOCCURRENCE_SQL = WORDS_CTE + """, s AS (
   SELECT DISTINCT batch_file, line_no, word FROM words
 ), p AS (
