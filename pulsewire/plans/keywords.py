@@ -153,9 +153,10 @@ def top_cooccurring_pairs(records: DataFrame, k: int = 100, seed_words: int = 45
     spark = records.sparkSession
     titles = materialize(
         records.where(F.col("title").isNotNull())
-               .groupBy("title").agg(F.count(F.lit(1)).alias("n"))
-               .select("n", keyword_set("title").alias("ws"))
+               .select("title", keyword_set("title").alias("ws"))
                .where(F.size("ws") >= 2)
+               .groupBy("title", "ws").agg(F.count(F.lit(1)).alias("n"))
+               .select("n", "ws")
                .withColumn("tid", F.monotonically_increasing_id()), "cooccurrence-titles")
     occurrences = titles.select("tid", "n", F.explode("ws").alias("w"))
     word_freq = occurrences.groupBy("w").agg(F.sum("n").alias("f"))
@@ -200,9 +201,11 @@ def near_duplicate_headlines(spark: SparkSession, tables_dir: str,
                              threshold: float = 0.8, min_words: int = 3) -> DataFrame:
     """Pairs of distinct titles whose keyword sets have Jaccard similarity >= threshold."""
     recs = log_records(spark, tables_dir).where(F.col("title").isNotNull())
-    sets = (recs.select("title").distinct()
-                .select("title", keyword_set("title").alias("ws"))
-                .where(F.size("ws") >= min_words))
+    # Keyword sets are computed map-side, where the scan is spread over all
+    # cores, then deduplicated by title.
+    sets = (recs.select("title", keyword_set("title").alias("ws"))
+                .where(F.size("ws") >= min_words)
+                .dropDuplicates(["title"]))
     pairs = jaccard_self_join(sets, "title", "ws", threshold)
     return pairs.select(F.col("id_a").alias("title_a"), F.col("id_b").alias("title_b"),
                         "similarity")
