@@ -53,15 +53,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     rec = F.from_json("line", _LINE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record",
                                              "mode": "PERMISSIVE"})
-    return (lines.where(~is_blank(F.col("line")))
-                 .withColumn("_r", rec)
-                 .select(*[c for c in lines.columns],
-                         F.col("_r.source").alias("source"),
-                         F.col("_r.title").alias("title"),
-                         F.col("_r.url").alias("url"),
-                         F.col("_r.ts").alias("ts_text"),
-                         iso_timestamp(F.col("_r.ts")).alias("ts"),
-                         F.col("_r._corrupt_record").isNotNull().alias("unparsed")))
+    # The JSON reader stops after the first value, so text after the closing
+    # brace ('{...} trailing') would pass; such a line is not a JSON object.
+    whole = F.regexp_like(F.col("line"), F.lit(r"(?s)^\s*\{.*\}\s*$"))
+    parsed = (lines.where(~is_blank(F.col("line")))
+                   .withColumn("_r", rec)
+                   .withColumn("_ok", F.col("_r._corrupt_record").isNull() & whole))
+    field = lambda name: F.when(F.col("_ok"), F.col(f"_r.{name}"))
+    return parsed.select(*[c for c in lines.columns],
+                         field("source").alias("source"),
+                         field("title").alias("title"),
+                         field("url").alias("url"),
+                         field("ts").alias("ts_text"),
+                         iso_timestamp(field("ts")).alias("ts"),
+                         (~F.col("_ok")).alias("unparsed"))
 
 
 def headline_records(lines: DataFrame) -> DataFrame:

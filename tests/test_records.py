@@ -116,3 +116,23 @@ def test_jsonl_round_trip(spark, tmp_dir):
     back = read_headline_log(spark, tmp_dir + "/log")
     key = lambda r: (r.source, r.title, r.url, r.ts)
     assert sorted(map(key, back.collect())) == sorted(map(key, recs.collect()))
+
+
+def test_non_object_lines(spark):
+    # Made-up broken lines for the test.
+    odd = ['{"source": "x"} trailing', '[1, 2]', '"text"', 'null', '{"source": "y"}  ',
+           '{"Source": "z", "title": 5}', '{"source": "a", "source": "b"}']
+    recs = {r.line_no: r for r in parse_lines(lines_df(spark, odd)).collect()}
+    assert [recs[i].unparsed for i in range(1, 8)] == [True, True, True, True, False, False, False]
+    assert recs[1].source is None and recs[5].source == "y"
+    assert (recs[6].source, recs[6].title) == (None, "5")
+    assert recs[7].source == "b"
+
+
+def test_records_match_python_json(spark, sf001):
+    import brute
+    from conftest import rowset
+    from pulsewire.plans import headlines
+    expected = rowset((r["batch_file"], r["line_no"], r["written_at"], r["source"], r["title"],
+                       r["url"], r["ts"]) for r in brute.records(sf001))
+    assert rowset(headlines.headline_table_load(spark, sf001).collect()) == expected
