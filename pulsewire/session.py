@@ -66,8 +66,13 @@ def spread_target(df: DataFrame, partitions: int | None = None) -> int | None:
     """
     if df.isStreaming:
         return None
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return None if df.rdd.getNumPartitions() >= target else target
+    try:
+        target = partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) keep the layout.
+        return None
+    return None if current >= target else target
 
 
 def checkpoint_root(spark: SparkSession) -> str:
