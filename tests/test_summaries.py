@@ -73,3 +73,11 @@ def test_saved_replies_are_reused(spark, sf0001, tmp_dir):
     again = summaries.summaries(spark, sf0001, logged, tmp_dir + "/saved").collect()
     assert len(open(log).read().split()) == n_calls
     assert {r.source: r.summary for r in again} == {r.source: r.summary for r in first}
+
+
+def test_reply_key_matches_prompt_key(spark):
+    from pyspark.sql import functions as F
+    text = "Keywords:\n\noil, vote, café"
+    (row,) = spark.createDataFrame([(text,)], "p string").select(
+        summaries.prompt_key(F.col("p")).alias("k")).collect()
+    assert row.k == summaries.reply_key(text)
