@@ -84,7 +84,7 @@ def write_headline_log(records: DataFrame, path: str) -> None:
     """
     (records.select("source", "title", "url", "ts")
             .write.mode("append")
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
             .option("ignoreNullFields", "false")
             .option("timeZone", "UTC")
             .json(path))
