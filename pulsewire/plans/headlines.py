@@ -6,6 +6,7 @@ it counts articles (distinct URLs).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -217,12 +218,17 @@ def load_headline_table(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     Returns the two table paths. Quarantined lines stay in the headline table as
     records; the quarantine table only sets them aside for inspection.
     """
-    parsed = parse_lines(lines)
+    # Both tables come from one parse; it is kept (memory, then disk) for the
+    # two writes and released afterwards.
+    parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     headlines_path = out_dir.rstrip("/") + "/headlines"
     quarantine_path = out_dir.rstrip("/") + "/quarantine"
-    (parsed.select("batch_file", "line_no", "written_at", "source", "title", "url", "ts")
-           .write.mode("overwrite").parquet(headlines_path))
-    quarantine_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
+    try:
+        (parsed.select("batch_file", "line_no", "written_at", "source", "title", "url", "ts")
+               .write.mode("overwrite").parquet(headlines_path))
+        quarantine_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        parsed.unpersist()
     return headlines_path, quarantine_path
 
 
