@@ -14,8 +14,8 @@ from pulsewire.functions.numbers import lenient_double
 from pulsewire.functions.text import strip
 from pulsewire.operators.merge import merge_latest
 from pulsewire.session import read_table, run_folder, use_utc
-from pulsewire.sources.archives import (EVENT_COLUMNS, SCAN_COLUMNS, archive_lines,
-                                        dropped_lines, parse_event_lines, unzip_archives)
+from pulsewire.sources.archives import (EVENT_COLUMNS, SCAN_COLUMNS, archive_lines, field_count,
+                                        parse_event_lines, unzip_archives)
 from pulsewire.sources.manifests import export_urls as manifest_export_urls
 
 
@@ -85,20 +85,29 @@ def world_events_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per archive: downloads, readability, events, dropped lines and manifest naming."""
+    """Per archive: downloads, readability, events, dropped lines and manifest naming.
+
+    One pass over the unzipped archives: a line is an event when it is not
+    blank and has at most 61 fields (exactly the lines the scan keeps), and
+    dropped when it is not blank and has more.
+    """
     archives = _archives(spark, tables_dir)
     unzipped = unzip_archives(archives)
-    status = unzipped.where(F.col("line_no").isNull()).select("archive_url", "ok")
-    lines = unzipped.where(F.col("line_no").isNotNull()).select("archive_url", "line_no", "line")
-    events = parse_event_lines(lines).groupBy("archive_url").agg(F.count(F.lit(1)).alias("events"))
-    dropped = dropped_lines(lines).groupBy("archive_url").agg(F.count(F.lit(1)).alias("dropped"))
+    is_line = F.col("line_no").isNotNull()
+    nonblank = is_line & (F.length(F.regexp_replace("line", r"[\r\n]", "")) > 0)
+    fields = field_count(F.col("line"))
+    per_archive = (unzipped.groupBy("archive_url")
+                           .agg(F.max(F.when(~is_line, F.col("ok"))).alias("ok"),
+                                F.count(F.when(nonblank & (fields <= len(EVENT_COLUMNS)), 1))
+                                 .alias("events"),
+                                F.count(F.when(is_line & (F.col("line") != "")
+                                               & (fields > len(EVENT_COLUMNS)), 1))
+                                 .alias("dropped")))
     downloads = archives.groupBy("archive_url").agg(F.count(F.lit(1)).alias("downloads"))
     named = (manifest_export_urls(read_table(spark, tables_dir, "export_manifests"))
              .select(F.col("url").alias("archive_url")).distinct()
              .withColumn("named", F.lit(True)))
-    return (downloads.join(status, "archive_url", "left")
-                     .join(events, "archive_url", "left")
-                     .join(dropped, "archive_url", "left")
+    return (downloads.join(per_archive, "archive_url", "left")
                      .join(named, "archive_url", "left")
                      .select("archive_url", "downloads",
                              F.coalesce("ok", F.lit(False)).alias("ok"),
