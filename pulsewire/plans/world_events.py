@@ -7,6 +7,7 @@ only the columns they need from it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -217,19 +218,25 @@ def load_world_events(spark: SparkSession, manifests: DataFrame, archives: DataF
     URLs whose archive is missing or unreadable. Returns both paths.
     """
     urls = manifest_export_urls(manifests).select(F.col("url").alias("archive_url")).distinct()
-    unzipped = unzip_archives(archives, only=urls)
+    # The archives are unzipped once for both writes (kept in memory, then on
+    # disk) and released afterwards.
+    unzipped = unzip_archives(archives, only=urls).persist(StorageLevel.MEMORY_AND_DISK)
     status = unzipped.where(F.col("line_no").isNull()).select("archive_url", "ok")
     events = parse_event_lines(unzipped.where(F.col("line_no").isNotNull())
                                .select("archive_url", "line_no", "line"))
     events_path = out_dir.rstrip("/") + "/world_events"
     report_path = out_dir.rstrip("/") + "/export_report"
-    events.select("archive_url", "line_no", *EVENT_COLUMNS) \
-          .write.mode("overwrite").parquet(events_path)
-    report = (urls.join(status, "archive_url", "left")
-                  .select("archive_url",
-                          F.when(F.col("ok").isNull(), "missing")
-                           .when(~F.col("ok"), "unreadable").otherwise("loaded").alias("status")))
-    report.write.mode("overwrite").parquet(report_path)
+    try:
+        events.select("archive_url", "line_no", *EVENT_COLUMNS) \
+              .write.mode("overwrite").parquet(events_path)
+        report = (urls.join(status, "archive_url", "left")
+                      .select("archive_url",
+                              F.when(F.col("ok").isNull(), "missing")
+                               .when(~F.col("ok"), "unreadable").otherwise("loaded")
+                               .alias("status")))
+        report.write.mode("overwrite").parquet(report_path)
+    finally:
+        unzipped.unpersist()
     return events_path, report_path
 
 
