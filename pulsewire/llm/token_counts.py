@@ -29,8 +29,8 @@ from pulsewire.llm.workers import read_corpus, text_slices, tokenizer_file
 
 #: Characters in a chunk, states the machine keeps and words whose counts it keeps.
 CHUNK = 100_000
-STATES = 150_000
-WORDS = 500_000
+STATES = 250_000
+WORDS = 1_200_000
 MAX_TOKENS = 1024
 _PLAIN_WORD = re.compile(r" ?[A-Za-z]+")
 

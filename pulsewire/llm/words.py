@@ -55,7 +55,7 @@ class WordEncoder:
     """
 
     def __init__(self, encode_part: Callable[[str], bytes],
-                 cut: Callable[[str], list[str]] = cut_words, room: int = 120_000_000):
+                 cut: Callable[[str], list[str]] = cut_words, room: int = 280_000_000):
         self.cut, self.room = cut, room
         self.known = _Known(encode_part)
 
