@@ -8,7 +8,7 @@ merges do not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsewire.plans.oracle import RECORDS_CTE
@@ -75,6 +75,25 @@ def article_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_articles(spark, path)
 
 
+def article_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: how many articles stayed listed for how many whole hours, and the share up to each."""
+    hours = F.floor((F.unix_micros("last_seen") - F.unix_micros("first_seen")) / 3_600_000_000).cast("bigint")
+    counts = (article_upsert(spark, tables_dir).groupBy("source", hours.alias("hours"))
+              .agg(F.count(F.lit(1)).alias("articles")))
+    source = Window.partitionBy("source")
+    return counts.withColumn("share_within", F.sum("articles").over(source.orderBy("hours"))
+                             / F.sum("articles").over(source))
+
+
+ARTICLE_LIFETIMES_SQL = RECORDS_CTE + """, articles AS (
+  SELECT source, date_diff('microsecond', min(written_at), max(written_at)) // 3600000000 AS hours
+  FROM records WHERE source IS NOT NULL AND url IS NOT NULL AND url <> '' GROUP BY source, url
+), counts AS (SELECT source, hours, count(*) AS articles FROM articles GROUP BY source, hours)
+SELECT source, hours, articles,
+       sum(articles) OVER (PARTITION BY source ORDER BY hours) / sum(articles) OVER (PARTITION BY source) AS share_within
+FROM counts"""
+
+
 ARTICLE_UPSERT_SQL = RECORDS_CTE + """
 SELECT source, url, min(written_at) AS first_seen, max(written_at) AS last_seen,
        count(*) AS sightings, count(DISTINCT batch_file) AS files,

@@ -68,7 +68,7 @@ def rolled_matches(records: DataFrame, names: DataFrame, shown: int = 3) -> Data
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed events, written once: the jobs read them for names and for counts."""
     use_utc(spark)
-    return materialize(scan_events(read_table(spark, tables_dir, "event_archives", spread_rows=False)).select(
+    return materialize(scan_events(read_table(spark, tables_dir, "event_archives")).select(
         "Actor1Name", "Actor2Name", "ActionGeo_FullName", "AvgTone"), "entity-events")
 
 
@@ -96,7 +96,7 @@ def latest_export_entity_matches(spark: SparkSession, tables_dir: str) -> DataFr
     """All headlines matched against the names of the single latest export only."""
     use_utc(spark)
     latest = latest_export_url(read_table(spark, tables_dir, "export_manifests"))
-    events = scan_events(read_table(spark, tables_dir, "event_archives", spread_rows=False), only=latest)
+    events = scan_events(read_table(spark, tables_dir, "event_archives"), only=latest)
     return rolled_matches(log_records(spark, tables_dir), entity_dictionary(events))
 
 
@@ -161,6 +161,20 @@ def entity_mentions_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
                  .agg(F.sum("n").cast("bigint").alias("count")))
 
 
+def entity_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many records mention both names of each pair, most first."""
+    names = entity_dictionary(_events(spark, tables_dir))
+    recs = log_records(spark, tables_dir).where(F.col("title").isNotNull()).select(F.lower("title").alias("lt"))
+    weights = recs.groupBy("lt").agg(F.count(F.lit(1)).alias("n"))
+    mentioned = (title_matches(recs.select(F.col("lt").alias("title")), names)
+                 .groupBy("lt").agg(F.collect_set("name").alias("names"))
+                 .where(F.size("names") > 1).join(weights, "lt").select("n", "names"))
+    firsts = mentioned.select("n", "names", F.explode("names").alias("name_a"))
+    pairs = firsts.select("n", "name_a", F.explode(F.filter("names", lambda x: x > F.col("name_a"))).alias("name_b"))
+    return (pairs.groupBy("name_a", "name_b").agg(F.sum("n").cast("bigint").alias("count"))
+                 .orderBy(F.desc("count"), "name_a", "name_b"))
+
+
 def entity_comention_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Storylines: names linked by being mentioned in the same titles.
 

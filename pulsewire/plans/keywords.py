@@ -112,6 +112,21 @@ HOURLY_TOP_KEYWORDS_SQL = WORDS_CTE + """, c AS (
 SELECT hour, CAST(rank AS INTEGER) AS rank, word, count FROM r WHERE rank <= 5"""
 
 
+def source_hourly_digest(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per source and UTC hour: its k leading keywords, joined by ', '."""
+    words = keyword_occurrences(log_records(spark, tables_dir).where(F.col("ts").isNotNull()), ("source", "ts"))
+    counts = words.groupBy("source", hour_start(F.col("ts")).alias("hour"), "word").agg(F.count(F.lit(1)).alias("count"))
+    top = top_k_per_group(counts, ["source", "hour"], [F.desc("count"), F.asc("word")], k)
+    return top.groupBy("source", "hour").agg(F.array_join(
+        F.array_sort(F.collect_list(F.struct("rank", "word"))).getField("word"), ", ").alias("keywords"))
+
+
+SOURCE_HOURLY_DIGEST_SQL = WORDS_CTE + """, c AS (
+  SELECT source, date_trunc('hour', ts) AS hour, word, count(*) AS n FROM words WHERE ts IS NOT NULL GROUP BY ALL
+), r AS (SELECT *, row_number() OVER (PARTITION BY source, hour ORDER BY n DESC, word) AS rank FROM c)
+SELECT source, hour, string_agg(word, ', ' ORDER BY rank) AS keywords FROM r WHERE rank <= 10 GROUP BY source, hour"""
+
+
 def keyword_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per keyword: first event time, its hour, distinct sources and occurrences."""
     recs = log_records(spark, tables_dir).where(F.col("ts").isNotNull())

@@ -23,7 +23,7 @@ from pulsewire._shipping import ship_by_value, ship_function
 from pulsewire.plans.headlines import log_records
 from pulsewire.plans.keywords import count_keywords, ranked_top, source_keyword_counts
 from pulsewire.operators.topk import top_k_per_group
-from pulsewire.session import run_folder
+from pulsewire.session import materialize, run_folder
 
 ship_by_value(__name__)
 
@@ -31,12 +31,12 @@ MAX_KEYWORDS = 15
 
 DIGEST_TEMPLATE = "Leading headline keywords at the moment: %s."
 WAITING_MESSAGE = "No headline keywords yet; the summary appears once headlines arrive."
-PROMPT_INSTRUCTION = (
-    "You summarise news for a live dashboard. From the trending headline keywords below, "
-    "write exactly one paragraph of no more than 80 words describing the current news. "
-    "Name at least three specific storylines (people, places or events). "
-    "Do not use bullet points. Keywords:\n\n"
-)
+PROMPT_INSTRUCTION = """Task: turn a list of frequent headline words into a news brief.
+Length: a single paragraph, 80 words at the very most.
+Content: three or more concrete stories, each told by who, where or what happened.
+Form: running sentences, never bullet points.
+Words:
+"""
 
 Summariser = Callable[[str], "str | None"]
 
@@ -137,7 +137,8 @@ def fetch_replies(spark: SparkSession, prompts: DataFrame, summarise: Summariser
     if reply_dir is None:
         reply_dir = run_folder(spark, "summary-replies")
     ship_function(summarise)
-    return keyed.mapInPandas(_call_each(summarise, reply_dir), _REPLY_SCHEMA)
+    # Written once, so that reading the result again repeats no call, failed ones included.
+    return materialize(keyed.mapInPandas(_call_each(summarise, reply_dir), _REPLY_SCHEMA), "summary-answers")
 
 
 def summarise_rows(spark: SparkSession, rows: DataFrame, summarise: Summariser | None,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pulsewire.functions.numbers import lenient_double
 from pulsewire.functions.text import strip
 from pulsewire.operators.merge import merge_latest
-from pulsewire.session import read_table, run_folder, use_utc
+from pulsewire.session import path_exists, read_table, run_folder, use_utc
 from pulsewire.sources.archives import (EVENT_COLUMNS, SCAN_COLUMNS, archive_lines, field_count,
                                         parse_event_lines, unzip_archives)
 from pulsewire.sources.manifests import export_urls as manifest_export_urls
@@ -52,7 +52,7 @@ def latest_export_url(manifests: DataFrame) -> DataFrame:
 
 def _archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, "event_archives", spread_rows=False)
+    return read_table(spark, tables_dir, "event_archives")
 
 
 def export_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,8 +245,7 @@ def world_events_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     out = run_folder(spark, "world-events-load")
     events_path, _ = load_world_events(spark, read_table(spark, tables_dir, "export_manifests"),
-                                       read_table(spark, tables_dir, "event_archives",
-                                                  spread_rows=False), out)
+                                       read_table(spark, tables_dir, "event_archives"), out)
     return spark.read.parquet(events_path).select(*SCAN_COLUMNS)
 
 
@@ -260,31 +259,25 @@ def event_block(key: str, block_digits: int = 6) -> F.Column:
                   f"THEN substring(`{key}`, 1, length(`{key}`) - {block_digits}) ELSE '_' END")
 
 
-MERGE_COLUMNS = ["GLOBALEVENTID", "archive_url", "line_no", "SQLDATE", "DATEADDED",
-                 "ActionGeo_CountryCode", "AvgTone"]
-
-
 def merge_world_events(spark: SparkSession, table_dir: str, updates: DataFrame) -> str:
     """Upsert parsed events into the event table at ``table_dir``, keyed by GLOBALEVENTID.
 
     Per ID the row with the greatest (DATEADDED, archive_url, line_no) wins, so
     merging in any order or grouping, or merging an archive again, gives the
-    same table. The table is partitioned by ID block; only the blocks the
+    same table. All columns of ``updates`` are kept. The table is partitioned by ID block; only the blocks the
     updates touch are read, merged (in a staging folder) and overwritten.
     """
-    new = (updates.where(F.col(EVENT_KEY).isNotNull()).select(*MERGE_COLUMNS)
-                  .withColumn("block", event_block(EVENT_KEY)))
+    new = updates.where(F.col(EVENT_KEY).isNotNull()).withColumn("block", event_block(EVENT_KEY))
+    # Blocks are text; a reader that guesses would take their folders' names for numbers.
+    table = spark.read.schema(new.schema)
     staging = run_folder(spark, "event-merge-staging")
-    try:
-        current = spark.read.parquet(table_dir)
-    except Exception:
-        current = None
-    if current is not None:
+    current = None
+    if path_exists(spark, table_dir):
         touched = new.select("block").distinct()
-        current = current.join(touched, "block", "left_semi").select(*MERGE_COLUMNS, "block")
+        current = table.parquet(table_dir).join(touched, "block", "left_semi").select(*new.columns)
     merged = merge_latest(current, new, [EVENT_KEY], list(EVENT_ORDER))
     merged.write.mode("overwrite").partitionBy("block").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
+    (table.parquet(staging).write.mode("overwrite")
           .option("partitionOverwriteMode", "dynamic").partitionBy("block").parquet(table_dir))
     return table_dir
 

@@ -36,43 +36,14 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, partitions: int | None = None) -> DataFrame:
     """Read one landed table ``<tables_dir>/<name>.parquet``.
 
-    With ``spread_rows`` a table that scans as fewer partitions than the
-    cluster has cores is spread over them first (see :func:`spread`).
+    ``partitions`` deals its rows to that many partitions, for tables stored in fewer
+    files than the cluster has cores; by default the stored layout is kept.
     """
     df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
-    return spread(df) if spread_rows else df
-
-
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread a frame that has fewer partitions than the cluster has cores.
-
-    The jobs do CPU-heavy work per row (JSON, XML and TSV parsing, regexes,
-    unzipping) before their first shuffle. A small input stored as one file
-    would do all of it in one task; large inputs already scan as many
-    partitions and are returned unchanged, so no shuffle is added at scale.
-    """
-    target = spread_target(df, partitions)
-    return df if target is None else df.repartition(target)
-
-
-def spread_target(df: DataFrame, partitions: int | None = None) -> int | None:
-    """Partition count to spread ``df`` to, or None when it is spread enough.
-
-    Call it on a plain scan: on a plan with a shuffle, counting partitions
-    would run the shuffle early.
-    """
-    if df.isStreaming:
-        return None
-    try:
-        target = partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (such as Spark Connect) keep the layout.
-        return None
-    return None if current >= target else target
+    return df if partitions is None else df.repartition(partitions)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -105,10 +76,28 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+def _file_system(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever store it names."""
+    system, target = _file_system(spark, path)
+    return system.exists(target)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, sorted; none when it doesn't exist."""
+    system, target = _file_system(spark, path)
+    found = system.listStatus(target) if system.exists(target) else []
+    return sorted(entry.getPath().getName() for entry in found if entry.isDirectory())
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller made below its own :func:`run_folder`."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    system, target = _file_system(spark, path)
+    system.delete(target, True)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,7 +21,6 @@ from pyspark.errors import AnalysisException
 
 from pulsewire._shipping import ship_by_value
 from pulsewire.functions.numbers import DECIMAL_NUMBER
-from pulsewire.session import spread_target
 
 ship_by_value(__name__)
 
@@ -71,27 +71,29 @@ _UNZIPPED = T.StructType([
 
 _LINES_PER_BATCH = 20000
 
+# What reading a damaged archive or member raises.
+_DAMAGED = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, OSError, EOFError,
+            ValueError, NotImplementedError, RuntimeError)
+
 
 def _unzip_first_member(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Yield the lines of each archive's first member, plus one status row per archive.
 
     The status row has a null line_no; ``ok`` says whether the archive opened
-    and had a member. Lines are yielded in bounded batches.
+    and had a member. A damaged member gives no lines. Lines are yielded in
+    bounded batches.
     """
     for batch in batches:
         for url, content in zip(batch["archive_url"], batch["content"]):
+            members, text = [], ""
             try:
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
                     members = zf.infolist()
-                    if not members:
-                        raise zipfile.BadZipFile("no member")
-                    text = zf.read(members[0]).decode("utf-8", errors="replace")
-            except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError,
-                    ValueError, NotImplementedError, RuntimeError):
-                yield pd.DataFrame({"archive_url": [url], "ok": [False],
-                                    "line_no": pd.array([None], dtype="Int64"), "line": [None]})
-                continue
-            yield pd.DataFrame({"archive_url": [url], "ok": [True],
+                    if members:
+                        text = zf.read(members[0]).decode("utf-8", errors="replace")
+            except _DAMAGED:
+                pass
+            yield pd.DataFrame({"archive_url": [url], "ok": [bool(members)],
                                 "line_no": pd.array([None], dtype="Int64"), "line": [None]})
             pieces = text.split("\n")
             if pieces and pieces[-1] == "":
@@ -143,13 +145,9 @@ def unzip_archives(archives: DataFrame, only: DataFrame | None = None,
     (a frame with an archive_url column) keeps just those archives; it is
     applied before anything is unzipped.
     """
-    target = spread_target(archives)
     picked = first_downloads(archives, file_scan).select("archive_url", "content")
     if only is not None:
         picked = picked.join(only.select("archive_url").distinct(), "archive_url", "left_semi")
-    # Few stored partitions: spread the archives so each task unzips some.
-    if target is not None:
-        picked = picked.repartition(target)
     return picked.mapInPandas(_unzip_first_member, _UNZIPPED)
 
 
@@ -160,8 +158,8 @@ def archive_lines(archives: DataFrame, only: DataFrame | None = None) -> DataFra
 
 
 def field_count(line: F.Column) -> F.Column:
-    """Number of tab-separated fields, a quoted field counting once."""
-    unquoted = F.regexp_replace(line, r'(^|\t)"[^"]*("|$)', "$1")
+    """Number of tab-separated fields, a quoted field (with any doubled quotes) counting once."""
+    unquoted = F.regexp_replace(line, r'(^|\t)"(?:[^"]++|"")*+("|$)', "$1")
     return F.size(F.split(unquoted, "\t", -1))
 
 

@@ -25,14 +25,13 @@ HEADLINE_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()),
 ])
 
-# Same fields with ts kept as text, plus a field that flags non-objects.
-_LINE_SCHEMA = T.StructType([
+# Same fields with ts kept as text; the line is read as the one item of an array.
+_LINE_SCHEMA = T.ArrayType(T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("title", T.StringType()),
     T.StructField("url", T.StringType()),
     T.StructField("ts", T.StringType()),
-    T.StructField("_corrupt_record", T.StringType()),
-])
+]))
 
 # The landed log: one row per physical line.
 LOG_LINES_SCHEMA = T.StructType([
@@ -51,14 +50,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     (false when ts is absent or JSON null) and ``unparsed`` (the line is not a
     JSON object). Works on batch and streaming frames.
     """
-    rec = F.from_json("line", _LINE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record",
-                                             "mode": "PERMISSIVE"})
-    # The JSON reader stops after the first value, so text after the closing
-    # brace ('{...} trailing') would pass; such a line is not a JSON object.
-    whole = F.regexp_like(F.col("line"), F.lit(r"(?s)^\s*\{.*\}\s*$"))
+    # On its own, the JSON reader stops after the first value and lets anything
+    # follow. Inside brackets, a second object or other text shows.
+    items = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), _LINE_SCHEMA, {"mode": "PERMISSIVE"})
+    starts = F.regexp_like(F.col("line"), F.lit(r"^\s*\{"))
     parsed = (lines.where(~is_blank(F.col("line")))
-                   .withColumn("_r", rec)
-                   .withColumn("_ok", F.col("_r._corrupt_record").isNull() & whole))
+                   .withColumn("_items", items)
+                   .withColumn("_r", F.get("_items", F.lit(0)))
+                   .withColumn("_ok", F.coalesce(starts & (F.size("_items") == 1) & F.col("_r").isNotNull(), F.lit(False))))
     field = lambda name: F.when(F.col("_ok"), F.col(f"_r.{name}"))
     return parsed.select(*[c for c in lines.columns],
                          field("source").alias("source"),
@@ -90,9 +89,11 @@ def write_headline_log(records: DataFrame, path: str) -> None:
             .json(path))
 
 
+def log_file_records(lines: DataFrame) -> DataFrame:
+    """Records (source, title, url, ts) of log files read as text, by the parser of the landed lines."""
+    return parse_lines(lines.select(F.col("value").alias("line"))).select("source", "title", "url", "ts")
+
+
 def read_headline_log(spark: SparkSession, path: str) -> DataFrame:
     """Batch scan of a JSON Lines headline log with the fixed schema, never inferred."""
-    return (spark.read.schema(HEADLINE_SCHEMA)
-                 .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
-                 .option("timeZone", "UTC")
-                 .json(path))
+    return log_file_records(spark.read.text(path))

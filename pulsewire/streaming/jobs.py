@@ -19,7 +19,8 @@ from pulsewire.plans.keywords import keyword_occurrences
 from pulsewire.plans.topics import assign_topics, fit_topics, titled_records, with_doc_text
 from pulsewire.plans.world_events import scan_events
 from pulsewire.sources.archives import SCAN_COLUMNS, unzip_archives, parse_event_lines
-from pulsewire.streaming.live import WATERMARK_DELAY, headline_stream
+from pulsewire.session import path_exists
+from pulsewire.streaming.live import WATERMARK_DELAY, headline_stream, start_with
 
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("archive_url", T.StringType()),
@@ -42,35 +43,18 @@ def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType,
     With ``keep_batch`` the writing batch's id comes along as ``batch_id``.
     """
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    try:
-        rows = spark.read.schema(full).parquet(table_dir)
-    except Exception:
-        rows = spark.createDataFrame([], full)
+    rows = (spark.read.schema(full).parquet(table_dir) if path_exists(spark, table_dir)
+            else spark.createDataFrame([], full))
     return rows if keep_batch else rows.drop("batch_id")
 
 
 def _run(writer, name: str, state_dir: str, available_now: bool,
          conf: dict[str, str] | None = None) -> StreamingQuery:
-    """Start a query with its own checkpoint; ``conf`` applies to this query only.
-
-    A streaming query copies the session configuration when it starts, so the
-    settings are put back right after.
-    """
+    """Start a query with its own checkpoint; ``conf`` applies to this query only."""
     writer = writer.queryName(name).option("checkpointLocation", f"{state_dir}/checkpoints/{name}")
     if available_now:
         writer = writer.trigger(availableNow=True)
-    spark = SparkSession.getActiveSession()
-    saved = {k: spark.conf.get(k, None) for k in (conf or {})}
-    try:
-        for k, v in (conf or {}).items():
-            spark.conf.set(k, v)
-        return writer.start()
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    return start_with(SparkSession.getActiveSession(), writer, conf or {})
 
 
 # With a single stateful operator, late records are judged against the
@@ -123,9 +107,12 @@ KEYWORD_UPDATES_SCHEMA = T.StructType([T.StructField("hour", T.TimestampType()),
 def start_hourly_keyword_updates(spark: SparkSession, landing_dir: str, state_dir: str,
                                  available_now: bool = False) -> StreamingQuery:
     """Keyword counts per 1-hour event-time window with a 2-hour watermark (update mode)."""
-    recs = headline_stream(spark, landing_dir, max_files_per_trigger=1)
-    words = keyword_occurrences(recs.where(F.col("ts").isNotNull()), ("ts",)) \
-        .withWatermark("ts", WATERMARK_DELAY)
+    recs = (headline_stream(spark, landing_dir, max_files_per_trigger=1)
+            .where(F.col("ts").isNotNull()).withWatermark("ts", WATERMARK_DELAY))
+    # Records without keywords move the watermark too. A title that depends on the time
+    # keeps the optimizer from dropping them before the watermark is taken.
+    timed = recs.withColumn("title", F.when(F.col("ts") > F.lit("0001-01-01").cast("timestamp"), F.col("title")))
+    words = keyword_occurrences(timed, ("ts",))
     counts = (words.groupBy(F.window("ts", "1 hour").alias("w"), "word")
                    .agg(F.count(F.lit(1)).alias("count"))
                    .select(F.col("w.start").alias("hour"), "word", "count"))
@@ -228,10 +215,9 @@ def start_event_loading(spark: SparkSession, landing_dir: str, state_dir: str,
 
 def loaded_events(spark: SparkSession, state_dir: str) -> DataFrame:
     path = f"{state_dir}/tables/world_events"
-    try:
-        return spark.read.parquet(path).select(*SCAN_COLUMNS)
-    except Exception:
+    if not path_exists(spark, path):
         return scan_events(spark.createDataFrame([], ARCHIVE_SCHEMA)).select(*SCAN_COLUMNS)
+    return spark.read.parquet(path).select(*SCAN_COLUMNS)
 
 
 def archive_load_status(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -249,14 +235,11 @@ ASSIGN_SCHEMA = T.StructType([T.StructField("batch_file", T.StringType()),
 
 def topic_model(spark: SparkSession, fit_records: DataFrame, model_path: str) -> PipelineModel:
     """The saved topic model at ``model_path``, fitted on ``fit_records`` the first time."""
-    try:
-        return PipelineModel.load(model_path)
-    except Exception:
+    if not path_exists(spark, model_path):
         titled = titled_records(fit_records).persist()
-        model = fit_topics(titled)
-        model.write().overwrite().save(model_path)
+        fit_topics(titled).save(model_path)
         titled.unpersist()
-        return PipelineModel.load(model_path)
+    return PipelineModel.load(model_path)
 
 
 def start_topic_assignment(spark: SparkSession, model: PipelineModel, landing_dir: str,

@@ -13,15 +13,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pulsewire.plans.headlines import count_by_hour, count_by_source
 from pulsewire.plans.keywords import count_keywords
-from pulsewire.sources.headline_log import HEADLINE_SCHEMA, LOG_LINES_SCHEMA, headline_records
+from pulsewire.sources.headline_log import LOG_LINES_SCHEMA, headline_records, log_file_records
+from pulsewire.session import path_exists, remove_folder, subfolders
 
 WATERMARK_DELAY = "2 hours"
 MAX_FILES_PER_TRIGGER = 5
 
+# Counts per keyword grow with the vocabulary, so the state lives on disk, not in executor memory.
+DISK_STATE = {"spark.sql.streaming.stateStore.providerClass":
+              "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
 VIEW_SCHEMAS = {
     "by_source": T.StructType([T.StructField("source", T.StringType()),
                                T.StructField("count", T.LongType())]),
@@ -51,14 +56,29 @@ def json_log_stream(spark: SparkSession, log_dir: str,
                     max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Headline records of a JSON Lines headline log directory, read as a stream.
 
-    Reads the log the feed ingestion writes (one JSON object per line) with
-    the fixed four-field schema, never inferring one; broken lines become
-    all-null records and blank lines are skipped.
+    Reads the log the feed ingestion writes (one JSON object per line) with the
+    parser of the landed lines; broken lines become all-null records and blank
+    lines are skipped.
     """
-    return (spark.readStream.schema(HEADLINE_SCHEMA)
-                 .option("maxFilesPerTrigger", max_files_per_trigger)
-                 .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
-                 .json(log_dir))
+    return log_file_records(spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(log_dir))
+
+
+def start_with(spark: SparkSession, writer: DataStreamWriter, conf: dict[str, str]) -> StreamingQuery:
+    """Start a query with settings of its own.
+
+    A query copies the session's settings when it starts, so they are put back right after.
+    """
+    saved = {key: spark.conf.get(key, None) for key in conf}
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        return writer.start()
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def view_builders() -> dict[str, Callable[[DataFrame], DataFrame]]:
@@ -71,13 +91,24 @@ def view_builders() -> dict[str, Callable[[DataFrame], DataFrame]]:
 
 
 def _publisher(spark: SparkSession, name: str, table_dir: str):
+    """Write each result as a new version; the one before stays for readers still at it."""
     def publish(batch: DataFrame, batch_id: int) -> None:
         path = f"{table_dir}/v{batch_id:010d}"
         batch.write.mode("overwrite").parquet(path)
-        spark.read.parquet(path).createOrReplaceTempView(name)
+        spark.read.schema(VIEW_SCHEMAS[name]).parquet(path).createOrReplaceTempView(name)
+        if batch_id >= 2:
+            remove_folder(spark, f"{table_dir}/v{batch_id - 2:010d}")
     return publish
 
 
+def show_latest(spark: SparkSession, name: str, table_dir: str) -> None:
+    """Point a view at the last complete version below ``table_dir``, or at no rows."""
+    complete = [v for v in subfolders(spark, table_dir) if path_exists(spark, f"{table_dir}/{v}/_SUCCESS")]
+    rows = (spark.read.schema(VIEW_SCHEMAS[name]).parquet(f"{table_dir}/{complete[-1]}") if complete
+            else spark.createDataFrame([], VIEW_SCHEMAS[name]))
+    rows.createOrReplaceTempView(name)
+
+
 def start_live_views(spark: SparkSession, landing_dir: str, state_dir: str,
                      available_now: bool = False,
                      max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
@@ -86,7 +117,8 @@ def start_live_views(spark: SparkSession, landing_dir: str, state_dir: str,
     """Start each live view once; a view already running is left alone.
 
     Returns the running query of every requested view. ``state_dir`` holds one
-    checkpoint and one published table per view. ``log_format`` is 'lines'
+    checkpoint and one published table per view. A view can be queried at once: it has
+    the last result in ``state_dir``, or no rows. ``log_format`` is 'lines'
     for landed log-line files (``headline_stream``) or 'jsonl' for a JSON
     Lines log directory (``json_log_stream``).
     """
@@ -102,12 +134,13 @@ def start_live_views(spark: SparkSession, landing_dir: str, state_dir: str,
             continue
         if records is None:
             records = source(spark, landing_dir, max_files_per_trigger)
+        show_latest(spark, name, f"{state_dir}/views/{name}")
         writer = (build(records).writeStream.outputMode("complete").queryName(name)
                   .option("checkpointLocation", f"{state_dir}/checkpoints/{name}")
                   .foreachBatch(_publisher(spark, name, f"{state_dir}/views/{name}")))
         if available_now:
             writer = writer.trigger(availableNow=True)
-        started[name] = writer.start()
+        started[name] = start_with(spark, writer, DISK_STATE)
     return started
 
 

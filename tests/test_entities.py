@@ -6,6 +6,7 @@ import collections
 
 
 import brute
+from pulsewire.plans.headlines import log_records
 from pulsewire.plans import entities
 from pulsewire.plans.entities import entity_dictionary, rolled_matches
 
@@ -81,3 +82,14 @@ def test_hand_made_matching(spark):
         "batch_file string, line_no int, title string, source string")
     got = {r.line_no: r.gdelt_match for r in rolled_matches(recs, names).collect()}
     assert got == {1: "oil", 2: "oil", 3: "france, iran, oil", 4: "iran", 6: "police"}
+
+
+def test_pair_counts_equal_a_plain_count(spark, sf0001):
+    from collections import Counter
+    from itertools import combinations
+    names = [r.name for r in entities.entity_names(spark, sf0001).collect()]
+    want = Counter()
+    for r in log_records(spark, sf0001).where("title is not null").select("title").collect():
+        want.update(combinations(sorted(n for n in names if n in r.title.lower()), 2))
+    got = [(r.name_a, r.name_b, r["count"]) for r in entities.entity_pair_counts(spark, sf0001).collect()]
+    assert got == sorted(((a, b, n) for (a, b), n in want.items()), key=lambda r: (-r[2], r[0], r[1])) and got

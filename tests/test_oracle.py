@@ -23,11 +23,13 @@ CASES = [
     (keywords, "top_keywords"),
     (keywords, "source_top_keywords"),
     (keywords, "hourly_top_keywords"),
+    (keywords, "source_hourly_digest"),
     (keywords, "keyword_first_seen"),
     (keywords, "keyword_cooccurrence"),
     (keywords, "near_duplicate_headlines"),
     (world_events, "export_urls"),
     (articles, "article_upsert"),
+    (articles, "article_lifetimes"),
 ]
 
 

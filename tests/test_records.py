@@ -136,3 +136,19 @@ def test_records_match_python_json(spark, sf001):
     expected = rowset((r["batch_file"], r["line_no"], r["written_at"], r["source"], r["title"],
                        r["url"], r["ts"]) for r in brute.records(sf001))
     assert rowset(headlines.headline_table_load(spark, sf001).collect()) == expected
+
+
+def test_log_files_and_landed_lines_give_equal_records(spark, tmp_dir):
+    import os
+    # Made-up lines, some of them broken.
+    lines = ['{"source": "a", "title": "t", "url": "u", "ts": "2024-01-01 10:00:00+0000"}', '{"source": "a"}{"source": "b"}',
+             '{"source": "a"}, {"source": "b"}', '{"source": "c"} x', "[1]", "  ", '{"title": 5}', "{broken"]
+    os.makedirs(tmp_dir + "/log")
+    with open(tmp_dir + "/log/batch_0.json", "w") as f:
+        f.write("\n".join(lines))
+    landed = spark.createDataFrame([("f", i, None, line) for i, line in enumerate(lines)],
+                                   "batch_file string, line_no int, written_at timestamp, line string")
+    records = [tuple(r) for r in headline_records(landed).select("source", "title", "url", "ts").collect()]
+    assert sorted(map(str, records)) == sorted(str(tuple(r)) for r in read_headline_log(spark, tmp_dir + "/log").collect())
+    assert [r[0] for r in records] == ["a", None, None, None, None, None, None]
+    assert records[0][3] is not None and records[5][1] == "5"

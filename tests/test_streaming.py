@@ -122,3 +122,30 @@ def test_feed_log_streams_into_live_views(spark, tmp_dir):
     assert rows_of(live.read_view(spark, "by_window")) == rows_of(count_by_hour(entries))
     assert {r.word: r["count"] for r in live.read_view(spark, "top_words").collect()} == \
         {"oil": 2, "talks": 1, "resume": 1, "prices": 1, "climb": 1}
+
+
+def test_record_without_keywords_moves_the_keyword_watermark(spark, tmp_dir):
+    landing = os.path.join(tmp_dir, "landing")
+    # Made-up log files: the newest time stands on a title without a keyword.
+    land(spark, landing, [("p/0", [rec("a", "Oil prices", "2024-01-01T10:05:00+00:00")]),
+                          ("p/1", [rec("a", "!", "2024-01-01T15:00:00+00:00")]),
+                          ("p/2", [rec("a", "Late vote", "2024-01-01T11:20:00+00:00"),
+                                   rec("a", "Fresh vote", "2024-01-01T14:20:00+00:00")])])
+    jobs.start_hourly_keyword_updates(spark, landing, tmp_dir, available_now=True).awaitTermination()
+    counts = {(r.hour.hour, r.word): r["count"] for r in jobs.hourly_keywords_final(spark, tmp_dir).collect()}
+    assert counts == {(10, "oil"): 1, (10, "prices"): 1, (14, "fresh"): 1, (14, "vote"): 1}
+
+
+def test_live_views_start_from_their_own_last_result(spark, tmp_dir):
+    def run(landing, state):
+        for query in live.start_live_views(spark, landing, state, available_now=True, views=("by_source",)).values():
+            query.awaitTermination()
+        return rows_of(spark.sql("SELECT * FROM by_source"))
+
+    landing, empty = os.path.join(tmp_dir, "landing"), os.path.join(tmp_dir, "empty")
+    land(spark, landing, FILES)
+    os.makedirs(empty)
+    full = run(landing, tmp_dir + "/one")
+    assert full
+    assert run(empty, tmp_dir + "/two") == []
+    assert run(landing, tmp_dir + "/one") == full  # no new files: the result of before

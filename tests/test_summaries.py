@@ -81,3 +81,16 @@ def test_reply_key_matches_prompt_key(spark):
     (row,) = spark.createDataFrame([(text,)], "p string").select(
         summaries.prompt_key(F.col("p")).alias("k")).collect()
     assert row.k == summaries.reply_key(text)
+
+
+def test_a_failing_function_is_called_once(spark, sf0001, tmp_dir):
+    log = tmp_dir + "/failed-calls.log"
+
+    def failing(prompt):
+        # A made-up summariser for the test that is always down.
+        with open(log, "a") as f:
+            f.write("x\n")
+        raise RuntimeError("service down")
+    frame = summaries.keyword_summary(spark, sf0001, failing)
+    assert [r.origin for r in frame.collect() + frame.collect()] == ["digest", "digest"]
+    assert open(log).read() == "x\n"
