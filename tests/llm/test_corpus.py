@@ -106,6 +106,21 @@ def test_neighbours_are_nearly_all_found(spark, sf001):
     assert right > 0.93 * len(found)
 
 
+def test_neighbours_meet_over_many_shards_and_partitions(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SHARD_ROWS", 100)
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 20)
+    numbers = np.random.default_rng(8).normal(size=(700, 12)).astype(np.float32).astype(float)
+    vectors = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(numbers)], "vec_id long, embedding array<double>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = nearest.nearest(vectors, vectors.where("vec_id % 10 = 0"), 5, probed=1.0).collect()  # all cells: exact
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = {(q, n + 1, int(i)) for q in range(0, 700, 10)
+            for n, i in enumerate([i for i in np.argsort(-(numbers @ numbers[q])) if i != q][:5])}
+    assert {(r.query_id, r.rank, r.vec_id) for r in rows} == want
+
+
 def test_neighbours_of_odd_vectors(spark):
     rows = [(0, [1.0, 0.0], 1), (1, [3.0, 0.0], 1), (2, [3.0, 0.0], 1), (3, None, 1), (4, [0.0, 0.0], 1),
             (5, [float("nan"), 1.0], 1), (6, [None, 1.0], 1), (7, [-1.0, 0.5], 1), (8, [float("inf"), 1.0], 1)]
