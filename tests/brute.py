@@ -139,7 +139,7 @@ def parse_rfc822(text):
 
 
 def feed_documents(tables_dir: str):
-    """(fetch row, kind, entries) per fetch; entries are (title, url, ts)."""
+    """(fetch row, kind, entries) per fetch; entries are (title, url, ts, stated time, id)."""
     import xml.etree.ElementTree as ET
     out = []
     for r in rows(tables_dir, "feed_fetches"):
@@ -154,7 +154,7 @@ def feed_documents(tables_dir: str):
                 get = lambda n: (it.find(n).text if it.find(n) is not None else None)
                 ts = parse_rfc822(get("pubDate"))
                 entries.append(((get("title") or "").strip(), (get("link") or "").strip(),
-                                ts or r["fetched_at"]))
+                                ts or r["fetched_at"], ts, (get("guid") or "").strip()))
         elif root is not None and _strip_ns(root.tag) == "feed":
             kind = "atom"
             for it in [e for e in root if _strip_ns(e.tag) == "entry"]:
@@ -169,6 +169,7 @@ def feed_documents(tables_dir: str):
                 href = next((l.get("href") for l in links if l.get("rel") in (None, "alternate")), None)
                 ts = parse_ts((kids.get("published") or "").strip())
                 entries.append(((kids.get("title") or "").strip(), (href or "").strip(),
-                                ts.replace(microsecond=0) if ts else r["fetched_at"]))
+                                ts.replace(microsecond=0) if ts else r["fetched_at"],
+                                ts and ts.replace(microsecond=0), (kids.get("id") or "").strip()))
         out.append((r, kind, entries))
     return out
