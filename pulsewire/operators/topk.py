@@ -9,19 +9,11 @@ from pyspark.sql import functions as F
 
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column],
-                    k: int, rank_col: str = "rank", salt_col: str | None = None,
-                    salt_buckets: int = 16) -> DataFrame:
+                    k: int, rank_col: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows of each group under ``order_cols``, numbered 1..k.
 
-    A hot group would sort all of its rows in one task, so when ``salt_col`` is
-    given the rows are first cut to k per (group, hash bucket of salt_col) and
-    only the survivors are ranked per group. The global top k of a group is
-    always among the per-bucket top k, so the result is exact.
+    Spark cuts each group to k rows in every task before it shuffles (a window group
+    limit), so a hot group sends no more than k rows per task to the one that ranks it.
     """
-    groups = [F.col(c) for c in group_cols]
-    if salt_col is not None:
-        bucket = F.pmod(F.xxhash64(F.col(salt_col)), F.lit(salt_buckets))
-        pre = Window.partitionBy(*groups, bucket).orderBy(*order_cols)
-        df = df.withColumn("_pre", F.row_number().over(pre)).where(F.col("_pre") <= k).drop("_pre")
-    w = Window.partitionBy(*groups).orderBy(*order_cols)
+    w = Window.partitionBy(*group_cols).orderBy(*order_cols)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)

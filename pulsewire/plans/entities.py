@@ -19,7 +19,7 @@ from pulsewire.functions.times import hour_start
 from pulsewire.operators.components import group_components
 from pulsewire.operators.substring_join import substring_pairs
 from pulsewire.plans.headlines import log_records
-from pulsewire.plans.world_events import latest_export_url, scan_events
+from pulsewire.plans.world_events import latest_export_url, of_archive, scan_events
 from pulsewire.session import checkpoint_root, materialize, read_table, use_utc
 
 NAME_FIELDS = ("Actor1Name", "Actor2Name", "ActionGeo_FullName")
@@ -33,11 +33,11 @@ def normalise_name(col: F.Column) -> F.Column:
     return F.when(F.length(s) > 2, F.lower(s))
 
 
-def event_names(events: DataFrame) -> DataFrame:
-    """Per event row, its distinct normalised names: (event row columns..., name)."""
+def event_names(events: DataFrame, keep: tuple[str, ...] = ("AvgTone",)) -> DataFrame:
+    """Per event row, its distinct normalised names: (``keep`` columns, name)."""
     names = F.array_distinct(F.filter(F.array(*[normalise_name(F.col(c)) for c in NAME_FIELDS]),
                                       lambda x: x.isNotNull()))
-    return events.select("AvgTone", F.explode(names).alias("name"))
+    return events.select(*keep, F.explode(names).alias("name"))
 
 
 def entity_dictionary(events: DataFrame) -> DataFrame:
@@ -85,9 +85,14 @@ def entity_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def entity_matches_preview(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
     """The first k matched headlines by source (null first), headline, file, line."""
+    return first_matches(entity_matches(spark, tables_dir), k)
+
+
+def first_matches(matches: DataFrame, k: int) -> DataFrame:
+    """The first k matched headlines, ranked by source (null first), headline, file, line."""
     order = [F.col("source").asc_nulls_first(), F.asc("headline"), F.asc("batch_file"),
              F.asc("line_no")]
-    top = entity_matches(spark, tables_dir).orderBy(*order).limit(k).coalesce(1)
+    top = matches.orderBy(*order).limit(k).coalesce(1)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "batch_file", "line_no", "headline", "source", "gdelt_match")
 
@@ -96,7 +101,7 @@ def latest_export_entity_matches(spark: SparkSession, tables_dir: str) -> DataFr
     """All headlines matched against the names of the single latest export only."""
     use_utc(spark)
     latest = latest_export_url(read_table(spark, tables_dir, "export_manifests"))
-    events = scan_events(read_table(spark, tables_dir, "event_archives"), only=latest)
+    events = scan_events(of_archive(read_table(spark, tables_dir, "event_archives"), latest))
     return rolled_matches(log_records(spark, tables_dir), entity_dictionary(events))
 
 

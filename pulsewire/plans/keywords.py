@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pulsewire.functions.keywords import explode_keywords, keyword_set
 from pulsewire.functions.times import hour_start
+from pulsewire.operators.components import group_components
 from pulsewire.operators.similarity_join import jaccard_self_join
 from pulsewire.operators.topk import top_k_per_group
 from pulsewire.plans.headlines import log_records
@@ -81,7 +82,7 @@ def source_keyword_counts(records: DataFrame) -> DataFrame:
 def source_top_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent keywords of each source (null source is its own group)."""
     counts = source_keyword_counts(log_records(spark, tables_dir))
-    top = top_k_per_group(counts, ["source"], _ranked(), k, salt_col="word")
+    top = top_k_per_group(counts, ["source"], _ranked(), k)
     return top.select("source", F.col("rank").cast("int"), "word", "count")
 
 
@@ -99,7 +100,7 @@ def hourly_top_keywords(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
     counts = (keyword_occurrences(recs, ("ts",))
               .groupBy(hour_start(F.col("ts")).alias("hour"), "word")
               .agg(F.count(F.lit(1)).alias("count")))
-    top = top_k_per_group(counts, ["hour"], _ranked(), k, salt_col="word")
+    top = top_k_per_group(counts, ["hour"], _ranked(), k)
     return top.select("hour", F.col("rank").cast("int"), "word", "count")
 
 
@@ -212,18 +213,29 @@ SELECT CAST(row_number() OVER (ORDER BY count DESC, word_a, word_b) AS INTEGER)
 FROM p ORDER BY count DESC, word_a, word_b LIMIT 100"""
 
 
+def titles_with_sets(records: DataFrame, min_words: int = 3) -> tuple[DataFrame, DataFrame]:
+    """(title, set_id) of every distinct title with enough keywords, and (set_id, words) of every distinct set.
+
+    Comparing sets by number keeps titles, which can be long, out of the joins.
+    """
+    titles = materialize(records.where(F.col("title").isNotNull())
+                                .select("title", keyword_set("title").alias("words"))
+                                .where(F.size("words") >= min_words).dropDuplicates(["title"]), "title-words")
+    sets = materialize(titles.select("words").distinct()
+                             .withColumn("set_id", F.monotonically_increasing_id()), "keyword-sets")
+    return materialize(titles.join(sets, "words").select("title", "set_id"), "title-sets"), sets
+
+
 def near_duplicate_headlines(spark: SparkSession, tables_dir: str,
                              threshold: float = 0.8, min_words: int = 3) -> DataFrame:
     """Pairs of distinct titles whose keyword sets have Jaccard similarity >= threshold."""
-    recs = log_records(spark, tables_dir).where(F.col("title").isNotNull())
-    # Keyword sets are computed map-side, where the scan is spread over all
-    # cores, then deduplicated by title.
-    sets = (recs.select("title", keyword_set("title").alias("ws"))
-                .where(F.size("ws") >= min_words)
-                .dropDuplicates(["title"]))
-    pairs = jaccard_self_join(sets, "title", "ws", threshold)
-    return pairs.select(F.col("id_a").alias("title_a"), F.col("id_b").alias("title_b"),
-                        "similarity")
+    titles, sets = titles_with_sets(log_records(spark, tables_dir), min_words)
+    pairs = jaccard_self_join(sets, "set_id", "words", threshold).unionByName(
+        sets.select(F.col("set_id").alias("id_a"), F.col("set_id").alias("id_b"), F.lit(1.0).alias("similarity")))
+    first = titles.select(F.col("title").alias("a"), F.col("set_id").alias("id_a"))
+    second = titles.select(F.col("title").alias("b"), F.col("set_id").alias("id_b"))
+    return (pairs.join(first, "id_a").join(second, "id_b").where("id_a <> id_b or a < b")
+                 .select(F.least("a", "b").alias("title_a"), F.greatest("a", "b").alias("title_b"), "similarity"))
 
 
 NEAR_DUPLICATE_HEADLINES_SQL = WORDS_CTE + """, t AS (
@@ -235,3 +247,57 @@ SELECT a.title AS title_a, b.title AS title_b,
          AS similarity
 FROM t a JOIN t b ON a.title < b.title
 WHERE len(list_intersect(a.ws, b.ws)) * 5 >= (len(a.ws) + len(b.ws) - len(list_intersect(a.ws, b.ws))) * 4"""
+
+
+def story_clusters(spark: SparkSession, tables_dir: str, threshold: float = 0.8, min_words: int = 3) -> DataFrame:
+    """Stories: titles joined by chains of similar keyword sets, with their spread and who ran each first."""
+    records = log_records(spark, tables_dir)
+    titles, sets = titles_with_sets(records, min_words)
+    links = materialize(jaccard_self_join(sets, "set_id", "words", threshold).select("id_a", "id_b"), "story-links")
+    # A set and all later ones like it are one group; no more is needed to find the chains.
+    groups = links.unionByName(links.select("id_a", F.col("id_a").alias("id_b")).distinct())
+    chains = group_components(groups, "id_a", "id_b").withColumnRenamed("id_b", "set_id")
+    stories = titles.join(chains, "set_id", "left").select("title", F.coalesce("component", "set_id").alias("story_id"))
+    sightings = records.groupBy("title", "source").agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("ts"))
+    first = F.when(F.col("ts").isNotNull(), F.struct("ts", F.col("source").isNull().alias("unnamed"), "source"))
+    return (sightings.join(stories, "title").groupBy("story_id")
+                     .agg(F.min("title").alias("story"), F.count_distinct("title").alias("titles"),
+                          F.sum("n").alias("sightings"), F.count_distinct("source").alias("sources"),
+                          F.min(first).alias("first"))
+                     .select("story", "titles", "sightings", "sources", F.col("first.ts").alias("first_ts"),
+                             F.col("first.source").alias("first_source")))
+
+
+def trending(hourly: DataFrame, k: int = 10, hours: int = 24) -> DataFrame:
+    """The k words of each hour that stand out most against the hours before it.
+
+    ``hourly`` has (hour, word, count). ``lift`` is the count divided by the mean hourly
+    count of the last ``hours`` hours plus one.
+    """
+    before = (Window.partitionBy("word").orderBy(F.expr("unix_seconds(hour) div 3600")).rangeBetween(-hours, -1))
+    lifted = (hourly.withColumn("prior", F.coalesce(F.sum("count").over(before), F.lit(0)))
+                    .withColumn("lift", hours * F.col("count") / (F.col("prior") + hours)))
+    # Decimals tell apart fractions that are equal as doubles.
+    exact = (F.lit(hours) * F.col("count")).cast("decimal(19,0)") / (F.col("prior") + hours).cast("decimal(18,0)")
+    top = top_k_per_group(lifted.withColumn("exact", exact), ["hour"], [F.desc("exact"), *_ranked()], k)
+    return top.select("hour", F.col("rank").cast("int"), "word", "count", "prior", "lift")
+
+
+def trending_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten keywords of each UTC hour that jump most above their level of the day before."""
+    words = keyword_occurrences(log_records(spark, tables_dir).where(F.col("ts").isNotNull()), ("ts",))
+    return trending(words.groupBy(hour_start(F.col("ts")).alias("hour"), "word").agg(F.count(F.lit(1)).alias("count")))
+
+
+TRENDING_KEYWORDS_SQL = WORDS_CTE + """, c AS (
+  SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour, word, count(*) AS count
+  FROM words WHERE ts IS NOT NULL GROUP BY 1, 2
+), p AS (
+  SELECT *, coalesce(sum(count) OVER (PARTITION BY word ORDER BY hour
+    RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING), 0)::BIGINT AS prior FROM c
+), r AS (
+  SELECT *, 24 * count / (prior + 24) AS lift,
+         row_number() OVER (PARTITION BY hour ORDER BY 24 * count / (prior + 24) DESC, count DESC, word) AS rank
+  FROM p
+)
+SELECT hour, CAST(rank AS INTEGER) AS rank, word, count, prior, lift FROM r WHERE rank <= 10"""

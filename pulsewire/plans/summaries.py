@@ -66,8 +66,7 @@ def prompt_key(prompt: F.Column) -> F.Column:
 def source_digests(records: DataFrame, k: int = 10) -> DataFrame:
     """(source, keywords, digest) from each source's top-k keywords."""
     counts = source_keyword_counts(records)
-    top = top_k_per_group(counts, ["source"], [F.desc("count"), F.asc("word")], k,
-                          salt_col="word")
+    top = top_k_per_group(counts, ["source"], [F.desc("count"), F.asc("word")], k)
     words = (top.groupBy("source")
                 .agg(F.array_sort(F.collect_list(F.struct("rank", "word"))).alias("ranked"))
                 .select("source", keyword_list(F.col("ranked.word")).alias("keywords")))
@@ -152,6 +151,12 @@ def summarise_rows(spark: SparkSession, rows: DataFrame, summarise: Summariser |
                   .withColumn("summary", F.coalesce(F.col("reply"), F.col("digest"))))
 
 
+def leading_keywords(top: DataFrame) -> DataFrame:
+    """One row with the ranked words of ``top`` as text, "" when there are none."""
+    return (top.agg(F.array_sort(F.collect_list(F.struct("rank", "word"))).alias("ranked"))
+               .select(F.coalesce(keyword_list(F.col("ranked.word")), F.lit("")).alias("keywords")))
+
+
 # ---------------------------------------------------------------- jobs
 
 def keyword_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,7 +173,7 @@ def summary_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def summaries(spark: SparkSession, tables_dir: str, summarise: Summariser | None = None,
               reply_dir: str | None = None) -> DataFrame:
     """Per source: the summariser's reply, or the digest where it is missing or fails."""
-    rows = source_digests(log_records(spark, tables_dir)) \
+    rows = materialize(source_digests(log_records(spark, tables_dir)), "source-digests") \
         .withColumn("prompt", prompt_text(F.col("keywords")))
     out = summarise_rows(spark, rows, summarise, reply_dir)
     return out.select("source", "keywords", "origin", "summary")
@@ -182,9 +187,8 @@ def keyword_summary(spark: SparkSession, tables_dir: str, summarise: Summariser
     'model' when the summariser replied, else 'digest'. The one prompt is sent
     at most once per run.
     """
-    top = ranked_top(count_keywords(log_records(spark, tables_dir)), k)
-    one = (top.agg(F.array_sort(F.collect_list(F.struct("rank", "word"))).alias("ranked"))
-              .select(F.coalesce(keyword_list(F.col("ranked.word")), F.lit("")).alias("keywords")))
+    # One row, written once; everything below reads it instead of the log.
+    one = materialize(leading_keywords(ranked_top(count_keywords(log_records(spark, tables_dir)), k)), "leading-keywords")
     rows = one.withColumn("prompt", prompt_text(F.col("keywords"))) \
               .withColumn("digest", digest_text(F.col("keywords")))
     has_words = rows.where(F.col("keywords") != "")

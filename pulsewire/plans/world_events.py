@@ -16,18 +16,15 @@ from pulsewire.functions.text import strip
 from pulsewire.operators.merge import merge_latest
 from pulsewire.session import path_exists, read_table, run_folder, use_utc
 from pulsewire.sources.archives import (EVENT_COLUMNS, SCAN_COLUMNS, archive_lines, field_count,
-                                        parse_event_lines, unzip_archives)
+                                        lines_of, parse_event_lines, unzip_archives)
 from pulsewire.sources.manifests import export_urls as manifest_export_urls
 
 
 # ---------------------------------------------------------------- transforms
 
-def scan_events(archives: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """All 61 typed columns plus archive_url and line_no, for every kept event line.
-
-    ``only`` (a frame of archive_url) restricts the archives that are unzipped.
-    """
-    return parse_event_lines(archive_lines(archives, only))
+def scan_events(archives: DataFrame) -> DataFrame:
+    """All 61 typed columns plus archive_url and line_no, for every kept event line."""
+    return parse_event_lines(archive_lines(archives))
 
 
 def summarise_countries(events: DataFrame, k: int = 15) -> DataFrame:
@@ -41,11 +38,15 @@ def summarise_countries(events: DataFrame, k: int = 15) -> DataFrame:
                       "country", "events", "avg_tone")
 
 
-def latest_export_url(manifests: DataFrame) -> DataFrame:
-    """One row: the export URL of the latest manifest (greatest fetched_at, then id)."""
-    return (manifest_export_urls(manifests)
-            .orderBy(F.desc("fetched_at"), F.desc("manifest_id")).limit(1)
-            .select(F.col("url").alias("archive_url")))
+def latest_export_url(manifests: DataFrame) -> str | None:
+    """The export URL of the latest manifest (greatest fetched_at, then id) that names one."""
+    latest = manifest_export_urls(manifests).orderBy(F.desc("fetched_at"), F.desc("manifest_id")).first()
+    return latest and latest["url"]
+
+
+def of_archive(table: DataFrame, url: str | None) -> DataFrame:
+    """The rows of one archive. As a literal, the URL reaches the scan, so other archives aren't read."""
+    return table.where(F.col("archive_url") == F.lit(url))
 
 
 # ---------------------------------------------------------------- jobs
@@ -124,9 +125,8 @@ def country_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_export_country_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 15 countries of the single latest export only (empty when it is unreadable)."""
-    archives = _archives(spark, tables_dir)
     latest = latest_export_url(read_table(spark, tables_dir, "export_manifests"))
-    return summarise_countries(scan_events(archives, only=latest))
+    return summarise_countries(scan_events(of_archive(_archives(spark, tables_dir), latest)))
 
 
 def country_event_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,8 +222,7 @@ def load_world_events(spark: SparkSession, manifests: DataFrame, archives: DataF
     # disk) and released afterwards.
     unzipped = unzip_archives(archives, only=urls).persist(StorageLevel.MEMORY_AND_DISK)
     status = unzipped.where(F.col("line_no").isNull()).select("archive_url", "ok")
-    events = parse_event_lines(unzipped.where(F.col("line_no").isNotNull())
-                               .select("archive_url", "line_no", "line"))
+    events = parse_event_lines(lines_of(unzipped))
     events_path = out_dir.rstrip("/") + "/world_events"
     report_path = out_dir.rstrip("/") + "/export_report"
     try:

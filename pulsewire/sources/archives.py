@@ -119,8 +119,8 @@ def first_downloads(archives: DataFrame, file_scan: bool | None = None) -> DataF
     """One download per archive_url: the one fetched earliest.
 
     On a file scan the choice is made on (archive_url, fetched_at, file, row)
-    keys alone, so archive bytes are neither shuffled nor read twice; the key
-    table (one row per archive) is joined back to the scan. ``file_scan`` says
+    keys alone. The keys of the few repeated downloads are then taken out of the
+    scan, so archive bytes are neither shuffled nor read twice. ``file_scan`` says
     whether ``archives`` is a plain file scan (None: find out).
     """
     if file_scan is None:
@@ -131,10 +131,17 @@ def first_downloads(archives: DataFrame, file_scan: bool | None = None) -> DataF
                         .where(F.col("_n") == 1).drop("_n"))
     keyed = archives.select("*", F.col("_metadata.file_path").alias("_file"),
                             F.col("_metadata.row_index").alias("_row"))
-    pick = (keyed.groupBy("archive_url")
-                 .agg(F.min(F.struct("fetched_at", "_file", "_row")).alias("k"))
+    keys = keyed.select("archive_url", F.struct("fetched_at", "_file", "_row").alias("k"))
+    repeated = (keys.groupBy(F.col("archive_url").alias("url"))
+                    .agg(F.min("k").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    later = (keys.join(repeated, F.col("archive_url").eqNullSafe(F.col("url"))).where("k > first")
                  .select(F.col("k._file").alias("_file"), F.col("k._row").alias("_row")))
-    return keyed.join(pick, ["_file", "_row"], "left_semi").drop("_file", "_row")
+    return keyed.join(later, ["_file", "_row"], "left_anti").drop("_file", "_row")
+
+
+def unzip(archives: DataFrame) -> DataFrame:
+    """A status row (null line_no) and the lines of each given archive: archive_url, ok, line_no, line."""
+    return archives.select("archive_url", "content").mapInPandas(_unzip_first_member, _UNZIPPED)
 
 
 def unzip_archives(archives: DataFrame, only: DataFrame | None = None,
@@ -145,16 +152,20 @@ def unzip_archives(archives: DataFrame, only: DataFrame | None = None,
     (a frame with an archive_url column) keeps just those archives; it is
     applied before anything is unzipped.
     """
-    picked = first_downloads(archives, file_scan).select("archive_url", "content")
+    picked = first_downloads(archives, file_scan)
     if only is not None:
         picked = picked.join(only.select("archive_url").distinct(), "archive_url", "left_semi")
-    return picked.mapInPandas(_unzip_first_member, _UNZIPPED)
+    return unzip(picked)
+
+
+def lines_of(unzipped: DataFrame) -> DataFrame:
+    """(archive_url, line_no, line) of unzipped archives, without their status rows."""
+    return unzipped.where(F.col("line_no").isNotNull()).select("archive_url", "line_no", "line")
 
 
-def archive_lines(archives: DataFrame, only: DataFrame | None = None) -> DataFrame:
+def archive_lines(archives: DataFrame) -> DataFrame:
     """(archive_url, line_no, line) of every readable archive, blank lines included."""
-    return (unzip_archives(archives, only).where(F.col("line_no").isNotNull())
-            .select("archive_url", "line_no", "line"))
+    return lines_of(unzip_archives(archives))
 
 
 def field_count(line: F.Column) -> F.Column:

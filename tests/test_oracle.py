@@ -27,6 +27,7 @@ CASES = [
     (keywords, "keyword_first_seen"),
     (keywords, "keyword_cooccurrence"),
     (keywords, "near_duplicate_headlines"),
+    (keywords, "trending_keywords"),
     (world_events, "export_urls"),
     (articles, "article_upsert"),
     (articles, "article_lifetimes"),

@@ -36,6 +36,8 @@ def land(spark, landing, files):
         rows = [(name, i + 1, W + dt.timedelta(minutes=n), line) for i, line in enumerate(lines)]
         df = spark.createDataFrame(rows, "batch_file string, line_no int, written_at timestamp, "
                                          "line string")
+        if os.path.exists(os.path.join(landing, f"{n:04d}.parquet")):
+            continue
         stage = os.path.join(landing + "-stage", str(n))
         df.coalesce(1).write.parquet(stage)
         part = [f for f in os.listdir(stage) if f.endswith(".parquet")][0]
@@ -149,3 +151,19 @@ def test_live_views_start_from_their_own_last_result(spark, tmp_dir):
     assert full
     assert run(empty, tmp_dir + "/two") == []
     assert run(landing, tmp_dir + "/one") == full  # no new files: the result of before
+
+
+def test_new_articles_are_announced_once(spark, tmp_dir):
+    from pulsewire.streaming import new_articles
+    # Made-up sightings: articles come again in later files and twice in one.
+    line = lambda url, title: json.dumps({"source": "wire-a", "title": title, "url": url, "ts": None})
+    files = [("p/0.json", [line("u1", "First"), line("u1", "Again"), line("", "No address")]),
+             ("p/1.json", [line("u2", None), line("u1", "Later")]),
+             ("p/2.json", [line("u2", "Named at last"), line("u3", "New")])]
+    landing = os.path.join(tmp_dir, "landing")
+    for end in (1, 3):  # stopped and started again in between
+        land(spark, landing, files[:end])
+        new_articles.start_new_articles(spark, landing, tmp_dir, available_now=True, max_files_per_trigger=1) \
+            .awaitTermination()
+    got = sorted((r.url, r.title, r.batch_file, r.line_no) for r in new_articles.announced_articles(spark, tmp_dir).collect())
+    assert got == [("u1", "First", "p/0.json", 1), ("u2", None, "p/1.json", 1), ("u3", "New", "p/2.json", 2)]
