@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsewire.session import remove_folder, run_folder
+from pulsewire.session import remove_folder, temporary_folder
 
 
 def group_components(memberships: DataFrame, group_col: str, item_col: str) -> DataFrame:
@@ -23,7 +23,7 @@ def group_components(memberships: DataFrame, group_col: str, item_col: str) -> D
     Each round's labels are written as a table, which keeps the lineage short.
     """
     spark = memberships.sparkSession
-    folder = run_folder(spark, "components")
+    folder = temporary_folder(spark, "components")
 
     def written(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")

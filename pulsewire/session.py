@@ -100,13 +100,26 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     system.delete(target, True)
 
 
+def temporary_folder(spark: SparkSession, name: str) -> str:
+    """A new folder below the checkpoint root, deleted when the application ends.
+
+    Results that are still to be read may depend on what is in it, so not earlier.
+    """
+    path = run_folder(spark, name)
+    system, target = _file_system(spark, path)
+    system.mkdirs(target)
+    system.deleteOnExit(target)
+    return path
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a table below the checkpoint root and read it back.
 
     Used where a plan reads the same intermediate result several times: it is
     computed once, later reads are plain scans, and the lineage is cut (an
     executor lost later does not force recomputation from the raw inputs).
+    The table is deleted when the application ends.
     """
-    path = run_folder(df.sparkSession, name)
+    path = temporary_folder(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
