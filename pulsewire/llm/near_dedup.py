@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pulsewire.llm.shingles import shingle_sets
 from pulsewire.llm.workers import read_corpus, text_slices
 from pulsewire.operators.components import group_components
-from pulsewire.session import run_folder
+from pulsewire.session import temporary_folder
 
 COORDINATES = 64
 #: Coordinates that a pair must agree in. At a similarity of 0.85 a pair agrees in
@@ -166,7 +166,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     expected to name one text. Other columns are ignored, and no rows give none.
     """
     spark = docs.sparkSession
-    folder = run_folder(spark, "near-duplicates")
+    folder = temporary_folder(spark, "near-duplicates")
 
     def written(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
