@@ -21,7 +21,10 @@ MIN_SCORE = 0.35
 
 
 def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with the given ids, one row each, in the columns of ``docs``."""
+    """The documents with the given ids, one row each, in the columns of ``docs``.
+
+    A row without an id is no document and is left out.
+    """
     return docs.join(ids.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
 

@@ -187,3 +187,17 @@ def test_pipeline_keeps_one_of_each_group(spark, sf0001):
     ids = {r.doc_id for r in kept.select("doc_id").collect()}
     assert {r.doc_id for r in corpus_pipeline.run(spark, sf0001).select("doc_id").distinct().collect()} == ids
     assert 0.8 * docs.count() < len(ids) <= docs.select("text").distinct().count()
+
+
+def test_pipeline_stages_take_odd_rows(spark, sf0001):
+    import corpus_pipeline
+    # Made-up rows beside real ones: no id, no text, no letter, and one document twice.
+    docs = read_corpus(spark, sf0001).selectExpr("doc_id", "text", "lang", "1 as component", "'x' as kept")
+    text = "A new harbour was opened by the mayor, and " + docs.where("lang = 'en' and length(text) > 900").first().text
+    odd = [(None, text + " too", "en"), (-1, None, None), (-2, "", "en"), (-3, "1 + 2", None), (-4, text, None), (-4, text, None)]
+    kept = docs.union(spark.createDataFrame([(*row, 1, "x") for row in odd], docs.schema))
+    none = kept.where("false")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, sf0001)
+        assert kept.columns == docs.columns and stage(spark, none, sf0001).isEmpty()
+    assert [r.doc_id for r in kept.where("doc_id < 0 or doc_id is null").collect()] == [-4]
