@@ -68,12 +68,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the checkpoint root for one run of a job."""
+    """A new, unique folder below the checkpoint root for one run of a job.
+
+    The path names its store, so it means the same folder on every machine.
+    """
     root = checkpoint_root(spark)
-    path = root.rstrip("/") + f"/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    system, target = _file_system(spark, root.rstrip("/") + f"/{name}-{uuid.uuid4().hex[:12]}")
+    system.mkdirs(target)
+    return system.makeQualified(target).toString()
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -107,7 +109,6 @@ def temporary_folder(spark: SparkSession, name: str) -> str:
     """
     path = run_folder(spark, name)
     system, target = _file_system(spark, path)
-    system.mkdirs(target)
     system.deleteOnExit(target)
     return path
 
