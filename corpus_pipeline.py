@@ -18,6 +18,8 @@ from pulsewire.session import run_folder
 
 #: Least probability of the predicted language for a document to stay.
 MIN_SCORE = 0.35
+#: Least similarity in percent for two documents to be near copies.
+SIMILARITY = 80
 
 
 def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     ship_package(spark)
-    return only(docs, near_duplicates(docs).where("kept").select("doc_id"))
+    return only(docs, near_duplicates(docs, SIMILARITY).where("kept").select("doc_id"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

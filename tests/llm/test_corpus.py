@@ -201,3 +201,12 @@ def test_pipeline_stages_take_odd_rows(spark, sf0001):
         kept = stage(spark, kept, sf0001)
         assert kept.columns == docs.columns and stage(spark, none, sf0001).isEmpty()
     assert [r.doc_id for r in kept.where("doc_id < 0 or doc_id is null").collect()] == [-4]
+
+
+def test_pipeline_drops_copies_from_four_fifths_alike(spark):
+    import corpus_pipeline
+    # Made-up texts of 96 shingles; each changed word changes five. The first two are 81 percent alike, the third 73.
+    words = [f"w{i}" for i in range(100)]
+    changed = lambda *places: " ".join("new" if i in places else w for i, w in enumerate(words))
+    docs = documents(spark, [changed(), changed(20, 60), changed(10, 40, 80)])
+    assert {r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()} == {0, 2}
