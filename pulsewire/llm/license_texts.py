@@ -1,4 +1,7 @@
-"""Texts that licenses ask to be placed in a work, by SPDX identifier, and usual one-line notices."""
+"""Texts that licenses ask to be placed in a work, by SPDX identifier, and usual one-line notices.
+
+Words in square brackets tell a license from its neighbours: its name, variant and version.
+"""
 
 NOTICES = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -14,13 +17,13 @@ provided that the following conditions are met: 1. Redistributions of source cod
 notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
 above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
 materials provided with the distribution.""",
-    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+    "Apache-2.0": """Licensed under the [Apache License, Version 2.0] (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at""",
     "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under the terms of
-the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
-your option) any later version.""",
-    "MIT notice": "Released under the MIT License.",
-    "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
+the [GNU General Public License] as published by the Free Software Foundation, either [version 3] of the License, or (at
+your option) [any later version].""",
+    "MIT notice": "Released under the [MIT License].",
+    "Apache-2.0 notice": "Licensed under the [Apache License, Version 2.0].",
+    "GPL-3.0 notice": "This work is licensed under the [GNU General Public License, version 3].",
+    "CC-BY-NC-4.0 notice": "Licensed under [CC BY-NC 4.0].",
 }

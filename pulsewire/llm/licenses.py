@@ -4,8 +4,11 @@ Two word lists are aligned on the words that occur once in both: the longest run
 them in the same order is kept, and the gaps between are aligned in the same way.
 The share of a notice's words that the text has in place is its coverage.
 
-A text is only aligned where it can hold a notice. To reach the wanted coverage it
-needs at least one of a few words of the notice, so many that not all may be missing.
+Words that tell a license from its neighbours (name, variant, version) must all be
+there, with nothing among them. Of notices that share their words, the longest counts.
+
+A text is only aligned where it can hold a notice: at the first of the telling words or,
+in a notice without any, at one of a few words, so many that not all may be missing.
 """
 
 from __future__ import annotations
@@ -23,7 +26,8 @@ from pulsewire.llm.license_texts import NOTICES
 from pulsewire.llm.workers import read_corpus, text_slices
 
 MIN_COVERAGE = 0.8
-_WORD = re.compile(r"[^\W_]+")
+#: The "v" of "v2" is a word of its own.
+_WORD = re.compile(r"\b[vV](?=\d)|[^\W_]+")
 
 SCHEMA = "doc_id long, license string, coverage double, matched_words long, start long, end long"
 
@@ -66,14 +70,27 @@ def align(text: list[str], notice: list[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def telling(words: list[str]) -> list[str]:
+    """The words without those for "version", which many leave out."""
+    return [word for word in words if word not in ("version", "v")]
+
+
 class Notice:
-    """A notice's words and those of which every good match has at least one."""
+    """A notice's words, the runs of telling ones, and those of which every good match has at least one."""
 
     def __init__(self, name: str, text: str, min_coverage: float):
-        self.name, self.words = name, _WORD.findall(text.lower())
+        self.name, self.words, self.runs = name, [], []
+        for i, part in enumerate(re.split(r"[\[\]]", text.lower())):
+            start = len(self.words)
+            self.words += _WORD.findall(part)
+            if i % 2:
+                self.runs.append((start, len(self.words)))
         self.needed = -int(-min_coverage * len(self.words) // 1)
-        counts = Counter(self.words)
         self.signs: dict[str, list[int]] = {}
+        if self.runs:
+            self.signs[self.words[self.runs[0][0]]] = [self.runs[0][0]]
+            return
+        counts = Counter(self.words)
         covered = 0
         for word in sorted(counts, key=lambda w: (counts[w], -len(w), w)):
             if covered > len(self.words) - self.needed:
@@ -81,37 +98,58 @@ class Notice:
             self.signs[word] = [i for i, w in enumerate(self.words) if w == word]
             covered += counts[word]
 
-    def find(self, words: list[str]) -> Iterator[tuple[int, int, int]]:
-        """(matched words, first, last) of each place in ``words`` that holds this notice."""
+    def told(self, words: list[str], pairs: list[tuple[int, int]]) -> bool:
+        """Whether all runs of telling words stand in ``words`` with nothing among them."""
+        for first, end in self.runs:
+            at = [i for i, j in pairs if first <= j < end]
+            if not at or telling(words[at[0]:at[-1] + 1]) != telling(self.words[first:end]):
+                return False
+        return True
+
+    def find(self, words: list[str], hits: list[int]) -> Iterator[list[int]]:
+        """The places of the matched words for each time that ``words`` hold this notice; signs are at ``hits``."""
         slack, done = len(self.words) - self.needed, 0
-        for i, word in enumerate(words):
-            for place in self.signs.get(word, ()) if i >= done else ():
+        for i in hits:
+            for place in self.signs[words[i]] if i >= done else ():
                 start = max(done, i - place - slack)
-                pairs = align(words[start:i - place + len(self.words) + slack], self.words)
-                if len(pairs) >= self.needed:
+                window = words[start:i - place + len(self.words) + slack]
+                pairs = align(window, self.words)
+                if len(pairs) >= self.needed and self.told(window, pairs):
                     done = start + pairs[-1][0] + 1
-                    yield len(pairs), start + pairs[0][0], done - 1
+                    yield [start + i for i, _ in pairs]
                     break
 
 
 @lru_cache(maxsize=8)
-def known_notices(min_coverage: float) -> list[Notice]:
-    """The notices of this library, the longest first."""
-    notices = [Notice(name, text, min_coverage) for name, text in NOTICES.items()]
-    return sorted(notices, key=lambda n: -len(n.words))
+def known_notices(min_coverage: float) -> tuple[list[Notice], dict[str, list[int]]]:
+    """The notices of this library, the longest first, and for each sign the numbers of its notices."""
+    notices = sorted((Notice(name, text, min_coverage) for name, text in NOTICES.items()), key=lambda n: -len(n.words))
+    signs: dict[str, list[int]] = {}
+    for number, notice in enumerate(notices):
+        for word in notice.signs:
+            signs.setdefault(word, []).append(number)
+    return notices, signs
 
 
 def scan(text: str, min_coverage: float = MIN_COVERAGE) -> Iterator[tuple[str, float, int, int, int]]:
     """(license, coverage, matched words, start, end) of each notice in a text, places in characters."""
-    lower = text.lower()
-    possible = [n for n in known_notices(min_coverage) if any(sign in lower for sign in n.signs)]
-    if not possible:
-        return
-    places = list(_WORD.finditer(text))
-    words = [m.group().lower() for m in places]
-    for notice in possible:
-        for matched, first, last in notice.find(words):
-            yield notice.name, matched / len(notice.words), matched, places[first].start(), places[last].end()
+    notices, signs = known_notices(min_coverage)
+    words = [word.lower() for word in _WORD.findall(text)]
+    hits: dict[int, list[int]] = {}
+    if not signs.keys().isdisjoint(words):
+        for i, word in enumerate(words):
+            for number in signs.get(word, ()):
+                hits.setdefault(number, []).append(i)
+    places, taken = None, set()
+    for number in sorted(hits):
+        notice = notices[number]
+        for matched in notice.find(words, hits[number]):
+            if 2 * len(taken.intersection(matched)) >= len(matched):
+                continue
+            taken.update(matched)
+            places = places or [m.span() for m in _WORD.finditer(text)]
+            yield (notice.name, len(matched) / len(notice.words), len(matched),
+                   places[matched[0]][0], places[matched[-1]][1])
 
 
 def find_licenses(docs: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:

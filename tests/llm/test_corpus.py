@@ -143,6 +143,21 @@ def test_licenses_are_found_whole_and_with_changes(spark):
     assert {r.doc_id for r in rows} == {0, 1, 2}
 
 
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public
+License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+
+
+def test_licenses_are_told_from_their_neighbours():
+    names = lambda text: {name for name, *_ in licenses.scan(text)}
+    gnu = "This work is licensed under the GNU General Public License, version {}"
+    assert "MIT notice" not in names("Released under the BSD License")
+    assert "CC-BY-NC-4.0 notice" not in names("Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0.")
+    assert "GPL-3.0 notice" not in names(gnu.format(2)) and names(gnu.format(3)) == {"GPL-3.0 notice"}
+    assert "GPL-3.0-or-later" not in names(GNU_HEADER.format("General", 2)) | names(GNU_HEADER.format("Affero General", 3))
+    assert names(GNU_HEADER.format("General", 3)) == {"GPL-3.0-or-later"}
+    assert names("Licensed under the Apache License 2.0") == {"Apache-2.0 notice"}
+
+
 def test_alignment_pairs_equal_words_in_order():
     text, notice = "a x b c y d b".split(), "a b c d e".split()
     pairs = licenses.align(text, notice)
