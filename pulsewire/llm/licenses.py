@@ -9,6 +9,8 @@ there, with nothing among them. Of notices that share their words, the longest c
 
 A text is only aligned where it can hold a notice: at the first of the telling words or,
 in a notice without any, at one of a few words, so many that not all may be missing.
+
+SPDX-License-Identifier tags are read as they stand.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from pulsewire.llm.workers import read_corpus, text_slices
 MIN_COVERAGE = 0.8
 #: The "v" of "v2" is a word of its own.
 _WORD = re.compile(r"\b[vV](?=\d)|[^\W_]+")
+_ID = r"(?:\([ \t]*)*[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?(?:[ \t]*\))*"
+_TAG = re.compile(rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH|and|or|with)[ \t]+{_ID})*)")
 
 SCHEMA = "doc_id long, license string, coverage double, matched_words long, start long, end long"
 
@@ -131,8 +135,19 @@ def known_notices(min_coverage: float) -> tuple[list[Notice], dict[str, list[int
     return notices, signs
 
 
+def tags(text: str) -> Iterator[tuple[str, float, int, int, int]]:
+    """The license expression of each SPDX tag, in the form of :func:`scan`."""
+    for tag in _TAG.finditer(text):
+        expression = tag[1]
+        while expression.count(")") > expression.count("("):
+            expression = expression[:expression.rindex(")")].rstrip()
+        if expression.upper() not in ("NONE", "NOASSERTION"):
+            yield expression, 1.0, len(_WORD.findall(expression)), tag.start(), tag.start(1) + len(expression)
+
+
 def scan(text: str, min_coverage: float = MIN_COVERAGE) -> Iterator[tuple[str, float, int, int, int]]:
     """(license, coverage, matched words, start, end) of each notice in a text, places in characters."""
+    yield from tags(text)
     notices, signs = known_notices(min_coverage)
     words = [word.lower() for word in _WORD.findall(text)]
     hits: dict[int, list[int]] = {}

@@ -158,6 +158,23 @@ def test_licenses_are_told_from_their_neighbours():
     assert names("Licensed under the Apache License 2.0") == {"Apache-2.0 notice"}
 
 
+def test_each_known_license_is_found_as_itself():
+    names = lambda text: [name for name, *_ in licenses.scan(text)]
+    for name, notice in NOTICES.items():
+        assert names("Before. " + notice.replace("[", "").replace("]", "") + " After.") == [name]
+    assert names(GNU_HEADER.format("Lesser General", "2.1")) == ["LGPL-2.1-or-later"]
+    university = NOTICES["BSD-3-Clause"].replace("the copyright holder", "the University")
+    assert names(university) == ["BSD-3-Clause"]
+    assert {"BSD-3-Clause", "GPL-2.0-or-later", "AGPL-3.0-only", "MPL-2.0", "Unlicense", "CC-BY-SA-4.0"} <= NOTICES.keys()
+
+
+def test_license_tags_are_read():
+    text = "# SPDX-License-Identifier: (GPL-2.0-only OR MIT) AND Zlib\n(SPDX-License-Identifier: MPL-2.0). SPDX-License-Identifier: NONE"
+    found = list(licenses.scan(text))
+    assert [name for name, *_ in found] == ["(GPL-2.0-only OR MIT) AND Zlib", "MPL-2.0"]
+    assert [text[start:end] for *_, start, end in found] == [f"SPDX-License-Identifier: {name}" for name, *_ in found]
+
+
 def test_alignment_pairs_equal_words_in_order():
     text, notice = "a x b c y d b".split(), "a b c d e".split()
     pairs = licenses.align(text, notice)
