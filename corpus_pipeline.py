@@ -31,9 +31,15 @@ def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter or in none of the languages learned from the labelled ones."""
+    """Drop documents without a letter or in none of the languages learned from the labelled ones.
+
+    Without labels no language is learned, and every document with a letter stays.
+    """
     ship_package(spark)
-    judged = identify(docs, train(docs.where(~held_out())))
+    network = train(docs.where(~held_out()))
+    if not network.languages:
+        return only(docs, docs.where(F.col("text").rlike(r"\p{L}")).select("doc_id"))
+    judged = identify(docs, network)
     return only(docs, judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_SCORE)).select("doc_id"))
 
 

@@ -242,3 +242,10 @@ def test_pipeline_drops_copies_from_four_fifths_alike(spark):
     changed = lambda *places: " ".join("new" if i in places else w for i, w in enumerate(words))
     docs = documents(spark, [changed(), changed(20, 60), changed(10, 40, 80)])
     assert {r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()} == {0, 2}
+
+
+def test_pipeline_keeps_texts_when_no_language_is_labelled(spark):
+    import corpus_pipeline
+    rows = [(0, "A plain text", None), (1, "12 34!", None), (2, None, None), (3, "Ещё текст", None), (None, "No id", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 3}
