@@ -25,12 +25,15 @@ HEADLINE_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()),
 ])
 
-# Same fields with ts kept as text; the line is read as the one item of an array.
+# Same fields with ts kept as text; the line is read as the first item of an array,
+# and an object with only the last field is put after it.
+_END_OF_LINE = "end of line"
 _LINE_SCHEMA = T.ArrayType(T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("title", T.StringType()),
     T.StructField("url", T.StringType()),
     T.StructField("ts", T.StringType()),
+    T.StructField(_END_OF_LINE, T.StringType()),
 ]))
 
 # The landed log: one row per physical line.
@@ -50,14 +53,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     (false when ts is absent or JSON null) and ``unparsed`` (the line is not a
     JSON object). Works on batch and streaming frames.
     """
-    # On its own, the JSON reader stops after the first value and lets anything
-    # follow. Inside brackets, a second object or other text shows.
-    items = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), _LINE_SCHEMA, {"mode": "PERMISSIVE"})
+    # The JSON reader stops after the first value and lets anything follow. A line is one
+    # object only if the array it is put in ends with our own object, right after it.
+    items = F.from_json(F.concat(F.lit("["), "line", F.lit(f',{{"{_END_OF_LINE}":""}}]')), _LINE_SCHEMA,
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    whole = (F.size("_items") == 2) & F.get("_items", F.lit(1))[_END_OF_LINE].isNotNull()
     starts = F.regexp_like(F.col("line"), F.lit(r"^\s*\{"))
     parsed = (lines.where(~is_blank(F.col("line")))
                    .withColumn("_items", items)
                    .withColumn("_r", F.get("_items", F.lit(0)))
-                   .withColumn("_ok", F.coalesce(starts & (F.size("_items") == 1) & F.col("_r").isNotNull(), F.lit(False))))
+                   .withColumn("_ok", F.coalesce(starts & whole, F.lit(False))))
     field = lambda name: F.when(F.col("_ok"), F.col(f"_r.{name}"))
     return parsed.select(*[c for c in lines.columns],
                          field("source").alias("source"),

@@ -50,6 +50,17 @@ def test_records_keep_broken_lines_as_null_rows(spark):
     assert (broken.source, broken.title, broken.url, broken.ts) == (None, None, None, None)
 
 
+def test_only_whole_objects_are_parsed(spark):
+    # Made-up lines; all but the first three are something else than one JSON object.
+    whole = ['{"source":"x"}', ' {"source":"x", "more": [1]} ', "{}"]
+    broken = ['{"source":"x"}] trailing', "{'source': 'x'}", '{"source":"x"', '{"source":"x"}, ', '{"source":"x"}]',
+              '{"source":"x"} {"source":"y"}', '{"source":"x"},{"source":"y"}', '{"source":"x"},{"source":"y"}] trailing',
+              '[{"source":"x"}]', '"x"', "null", '{"source":"x"}//']
+    rows = parse_lines(lines_df(spark, whole + broken)).orderBy("line_no").collect()
+    assert [r.unparsed for r in rows] == [False] * 3 + [True] * len(broken)
+    assert [r.source for r in rows] == ["x", "x", None] + [None] * len(broken)
+
+
 def test_source_counts_null_group(spark):
     got = {r["source"]: r["count"] for r in count_by_source(headline_records(lines_df(spark))).collect()}
     assert got == {"wire-a": 3, "wire-b": 2, "wire-c": 1, "wire-d": 1, "wire-e": 2, None: 1}
