@@ -45,15 +45,27 @@ def entity_dictionary(events: DataFrame) -> DataFrame:
     return event_names(events).select("name").distinct()
 
 
+def distinct_titles(records: DataFrame) -> DataFrame:
+    """Every lower-cased title once, as ``lt``."""
+    return records.where(F.col("title").isNotNull()).select(F.lower("title").alias("lt")).distinct()
+
+
 def title_matches(records: DataFrame, names: DataFrame) -> DataFrame:
-    """(lt, name) for every distinct lower-cased title lt and every name inside it."""
-    titles = records.where(F.col("title").isNotNull()).select(F.lower("title").alias("lt")).distinct()
-    return substring_pairs(titles, "lt", names, "name")
+    """(lt, name) for every distinct lower-cased title lt and every name inside it.
+
+    The join reads titles and names several times, so both are written once.
+    """
+    return substring_pairs(materialize(distinct_titles(records), "titles"), "lt", materialize(names, "names"), "name")
 
 
 def rolled_matches(records: DataFrame, names: DataFrame, shown: int = 3) -> DataFrame:
     """Matched records with the first ``shown`` names in code-point order joined by ', '."""
-    per_title = (title_matches(records, names)
+    return with_names(records, title_matches(records, names), shown)
+
+
+def with_names(records: DataFrame, matches: DataFrame, shown: int = 3) -> DataFrame:
+    """The records whose title has ``matches`` (lt, name), as in :func:`rolled_matches`."""
+    per_title = (matches
                  .groupBy("lt")
                  .agg(F.array_join(F.slice(F.array_sort(F.collect_set("name")), 1, shown), ", ")
                       .alias("gdelt_match")))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsewire.plans.entities import rolled_matches
+from pulsewire.operators.substring_join import substring_pairs
+from pulsewire.plans.entities import distinct_titles, with_names
 from pulsewire.plans.headlines import count_by_source_sliding
 from pulsewire.plans.keywords import keyword_occurrences
 from pulsewire.plans.topics import assign_topics, fit_topics, titled_records, with_doc_text
@@ -172,7 +173,7 @@ def start_entity_matching(spark: SparkSession, landing_dir: str, names_table: st
     """
     names = spark.read.parquet(names_table).select("name")
     recs = headline_stream(spark, landing_dir)
-    match = lambda batch, _id: rolled_matches(batch, names)
+    match = lambda batch, _id: with_names(batch, substring_pairs(distinct_titles(batch), "lt", names, "name"))
     writer = recs.writeStream.foreachBatch(_batch_writer(f"{state_dir}/tables/matches", match))
     return _run(writer, "entity_matching", state_dir, available_now)
 
