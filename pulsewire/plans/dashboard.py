@@ -2,8 +2,8 @@
 
 The store is a folder with three tables: ``headlines`` (typed headline records),
 ``events`` (world events with all fields) and ``topics`` (the topic of each headline).
-A refresh appends only log files and archives that the tables don't hold yet. The
-tables are their own record of that, so a refresh cut short leaves nothing to mend.
+A refresh appends only log files and archives that the tables don't hold yet. What a
+refresh that was cut short has written doesn't count, and the next one writes it anew.
 """
 
 from __future__ import annotations
@@ -17,20 +17,10 @@ from pulsewire.plans.keywords import count_keywords, ranked_top
 from pulsewire.plans.summaries import leading_keywords
 from pulsewire.plans.topics import cluster_topics
 from pulsewire.plans.world_events import latest_export_url, of_archive, summarise_countries
-from pulsewire.session import path_exists, read_table, run_folder, use_utc
-from pulsewire.sources.archives import first_downloads, lines_of, parse_event_lines, unzip
+from pulsewire.session import read_table, run_folder, use_utc
+from pulsewire.sources.archives import append_archives
 from pulsewire.sources.headline_log import headline_records
-
-
-def append_new(spark: SparkSession, table_dir: str, given: DataFrame, key: str, parse) -> DataFrame:
-    """Parse the rows of ``given`` whose ``key`` the table lacks, append them, and return the table."""
-    schema = parse(given).schema
-    fresh = given
-    if path_exists(spark, table_dir):
-        stored = spark.read.schema(schema).parquet(table_dir).select(key).distinct()
-        fresh = given.join(stored, key, "left_anti")
-    parse(fresh).write.mode("append").parquet(table_dir)
-    return spark.read.schema(schema).parquet(table_dir)
+from pulsewire.sources.store import append_new
 
 
 def panel(name: str, rows: DataFrame, order: list[Column], **columns: Column) -> DataFrame:
@@ -47,8 +37,7 @@ def refresh(spark: SparkSession, lines: DataFrame, manifests: DataFrame, archive
     has no lines.
     """
     headlines = append_new(spark, f"{store}/headlines", lines, "batch_file", headline_records)
-    events = append_new(spark, f"{store}/events", first_downloads(archives), "archive_url",
-                        lambda new: parse_event_lines(lines_of(unzip(new))))
+    events = append_archives(spark, f"{store}/events", archives)
     cluster_topics(headlines).write.mode("overwrite").parquet(f"{store}/topics")
     latest = of_archive(events, latest_export_url(manifests))
     words = ranked_top(count_keywords(headlines), 10)

@@ -129,9 +129,9 @@ def latest_export_country_summary(spark: SparkSession, tables_dir: str) -> DataF
     return summarise_countries(scan_events(of_archive(_archives(spark, tables_dir), latest)))
 
 
-def country_event_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def country_stats(events: DataFrame) -> DataFrame:
     """Per country: events, toned events, tone range and mean, Goldstein mean, articles."""
-    ev = scan_events(_archives(spark, tables_dir)).where(F.col("ActionGeo_CountryCode").isNotNull())
+    ev = events.where(F.col("ActionGeo_CountryCode").isNotNull())
     return (ev.groupBy(F.col("ActionGeo_CountryCode").alias("country"))
               .agg(F.count(F.lit(1)).alias("events"), F.count("AvgTone").alias("toned"),
                    F.avg("AvgTone").alias("avg_tone"), F.min("AvgTone").alias("min_tone"),
@@ -139,9 +139,14 @@ def country_event_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
                    F.coalesce(F.sum("NumArticles"), F.lit(0.0)).alias("articles")))
 
 
-def country_daily_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def country_event_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event statistics of every country."""
+    return country_stats(scan_events(_archives(spark, tables_dir)))
+
+
+def daily_events(events: DataFrame) -> DataFrame:
     """Per (country, event date): events and mean tone."""
-    ev = scan_events(_archives(spark, tables_dir)).where(F.col("ActionGeo_CountryCode").isNotNull())
+    ev = events.where(F.col("ActionGeo_CountryCode").isNotNull())
     day = F.when(F.regexp_like("SQLDATE", F.lit(r"^\d{8}$")),
                  F.try_to_date("SQLDATE", "yyyyMMdd"))
     return (ev.withColumn("day", day).where(F.col("day").isNotNull())
@@ -149,9 +154,14 @@ def country_daily_events(spark: SparkSession, tables_dir: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("events"), F.avg("AvgTone").alias("avg_tone")))
 
 
-def event_root_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def country_daily_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and mean tone of every country and event date."""
+    return daily_events(scan_events(_archives(spark, tables_dir)))
+
+
+def root_rollup(events: DataFrame) -> DataFrame:
     """Events by (country, root code) with country subtotals and a grand total."""
-    ev = scan_events(_archives(spark, tables_dir)).where(F.col("ActionGeo_CountryCode").isNotNull())
+    ev = events.where(F.col("ActionGeo_CountryCode").isNotNull())
     rolled = (ev.rollup(F.col("ActionGeo_CountryCode").alias("country"),
                         F.col("EventRootCode").alias("root_code"))
                 .agg(F.grouping_id().alias("g"), F.count(F.lit(1)).alias("events"),
@@ -161,12 +171,16 @@ def event_root_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rolled.select(level.alias("level"), "country", "root_code", "events", "avg_goldstein")
 
 
-def actor_pair_counts(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+def event_root_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events by country and root code, with subtotals."""
+    return root_rollup(scan_events(_archives(spark, tables_dir)))
+
+
+def top_actor_pairs(events: DataFrame, k: int = 50) -> DataFrame:
     """The k most frequent directed (actor1, actor2) pairs."""
-    ev = scan_events(_archives(spark, tables_dir))
     a1 = F.lower(strip(F.col("Actor1Name")))
     a2 = F.lower(strip(F.col("Actor2Name")))
-    pairs = (ev.select(a1.alias("actor1"), a2.alias("actor2"))
+    pairs = (events.select(a1.alias("actor1"), a2.alias("actor2"))
                .where((F.length("actor1") >= 3) & (F.length("actor2") >= 3))
                .groupBy("actor1", "actor2").agg(F.count(F.lit(1)).alias("count")))
     order = [F.desc("count"), F.asc("actor1"), F.asc("actor2")]
@@ -175,18 +189,31 @@ def actor_pair_counts(spark: SparkSession, tables_dir: str, k: int = 50) -> Data
                       "actor1", "actor2", "count")
 
 
-def event_geo_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events and mean tone per one-degree cell of the action location."""
-    ev = scan_events(_archives(spark, tables_dir))
+def actor_pair_counts(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """Who most often acts on whom."""
+    return top_actor_pairs(scan_events(_archives(spark, tables_dir)), k)
+
+
+def located_events(events: DataFrame) -> DataFrame:
+    """(lat, lon, AvgTone) of events with a valid action location."""
     lat = lenient_double(F.col("ActionGeo_Lat"))
     lon = lenient_double(F.col("ActionGeo_Long"))
-    cells = (ev.select(lat.alias("lat"), lon.alias("lon"), "AvgTone")
-               .where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)))
-    return (cells.groupBy(F.floor("lat").cast("int").alias("lat_cell"),
+    return (events.select(lat.alias("lat"), lon.alias("lon"), "AvgTone")
+                  .where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)))
+
+
+def geo_grid(events: DataFrame) -> DataFrame:
+    """Events and mean tone per one-degree cell of the action location."""
+    return (located_events(events).groupBy(F.floor("lat").cast("int").alias("lat_cell"),
                           F.floor("lon").cast("int").alias("lon_cell"))
                  .agg(F.count(F.lit(1)).alias("events"), F.avg("AvgTone").alias("avg_tone")))
 
 
+def event_geo_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and mean tone of every one-degree cell."""
+    return geo_grid(scan_events(_archives(spark, tables_dir)))
+
+
 def approx_tone_quantiles_by_country(spark: SparkSession, tables_dir: str,
                                      accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th tone percentiles per country.

@@ -14,13 +14,14 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from pulsewire._shipping import ship_by_value
 from pulsewire.functions.numbers import DECIMAL_NUMBER
+from pulsewire.sources.store import append_new
 
 ship_by_value(__name__)
 
@@ -214,6 +215,10 @@ def _clean_sql(name: str) -> str:
     return f"{clean} AS `{name}`"
 
 
-def dropped_lines(lines: DataFrame, max_fields: int = len(EVENT_COLUMNS)) -> DataFrame:
-    """Non-blank lines dropped for having too many fields."""
-    return lines.where((F.col("line") != "") & (field_count(F.col("line")) > max_fields))
+def append_archives(spark: SparkSession, table_dir: str, archives: DataFrame) -> DataFrame:
+    """Append the events of archives that a stored table lacks, and return the whole table.
+
+    Only those are unzipped. Another download of a stored archive adds nothing.
+    """
+    return append_new(spark, table_dir, first_downloads(archives), "archive_url",
+                      lambda new: parse_event_lines(lines_of(unzip(new))))

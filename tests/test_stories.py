@@ -106,8 +106,9 @@ def test_refresh_in_steps_equals_one_and_repeats_nothing(spark, sf0001, tmp_dir)
     rows = rowset(dashboard.refresh(spark, lines, manifests, archives, store).collect())
     assert rowset(dashboard.refresh(spark, lines, manifests, archives, store).collect()) == rows
     assert rows == rowset(dashboard.dashboard_refresh(spark, sf0001).collect())
-    assert spark.read.parquet(store + "/headlines").count() == headlines.headline_table_load(spark, sf0001).count()
-    assert spark.read.parquet(store + "/events").count() == world_events.world_events_scan(spark, sf0001).count()
+    count = lambda table: spark.read.parquet(f"{store}/{table}/*/rows").count()
+    assert count("headlines") == headlines.headline_table_load(spark, sf0001).count()
+    assert count("events") == world_events.world_events_scan(spark, sf0001).count()
     panel = lambda name: sorted((r for r in rows if r[0] == name), key=lambda r: r[1])
     assert [(r[2], r[5]) for r in panel("sources")] == [tuple(r) for r in headlines.source_counts(spark, sf0001).collect()]
     assert [(r[3], r[5]) for r in panel("countries")] == \
