@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from pulsewire.functions.keywords import explode_keywords, keyword_set
 from pulsewire.functions.times import hour_start
-from pulsewire.operators.components import group_components
 from pulsewire.operators.similarity_join import jaccard_self_join
 from pulsewire.operators.topk import top_k_per_group
 from pulsewire.plans.headlines import log_records
@@ -249,23 +248,38 @@ FROM t a JOIN t b ON a.title < b.title
 WHERE len(list_intersect(a.ws, b.ws)) * 5 >= (len(a.ws) + len(b.ws) - len(list_intersect(a.ws, b.ws))) * 4"""
 
 
-def story_clusters(spark: SparkSession, tables_dir: str, threshold: float = 0.8, min_words: int = 3) -> DataFrame:
-    """Stories: titles joined by chains of similar keyword sets, with their spread and who ran each first."""
-    records = log_records(spark, tables_dir)
-    titles, sets = titles_with_sets(records, min_words)
-    links = materialize(jaccard_self_join(sets, "set_id", "words", threshold).select("id_a", "id_b"), "story-links")
-    # A set and all later ones like it are one group; no more is needed to find the chains.
-    groups = links.unionByName(links.select("id_a", F.col("id_a").alias("id_b")).distinct())
-    chains = group_components(groups, "id_a", "id_b").withColumnRenamed("id_b", "set_id")
-    stories = titles.join(chains, "set_id", "left").select("title", F.coalesce("component", "set_id").alias("story_id"))
-    sightings = records.groupBy("title", "source").agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("ts"))
-    first = F.when(F.col("ts").isNotNull(), F.struct("ts", F.col("source").isNull().alias("unnamed"), "source"))
-    return (sightings.join(stories, "title").groupBy("story_id")
-                     .agg(F.min("title").alias("story"), F.count_distinct("title").alias("titles"),
-                          F.sum("n").alias("sightings"), F.count_distinct("source").alias("sources"),
-                          F.min(first).alias("first"))
-                     .select("story", "titles", "sightings", "sources", F.col("first.ts").alias("first_ts"),
-                             F.col("first.source").alias("first_source")))
+def coverage_runs(records: DataFrame, quiet_hours: int = 1) -> DataFrame:
+    """(word, first_ts, last_ts, count, sources): each keyword's uses between quiet times of ``quiet_hours`` or more.
+
+    Uses in one clock hour are never a quiet time apart. So each hour of a word is summed up
+    first, and only these sums are put in order, however often a word is used.
+    """
+    used = keyword_occurrences(records.where(F.col("ts").isNotNull()), ("source", "ts"))
+    hours = (used.groupBy("word", F.floor(F.unix_seconds("ts") / 3600).alias("hour"), "source")
+                 .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n")))
+    by_hour = Window.partitionBy("word").orderBy("hour")
+    before = F.max("last_ts").over(by_hour.rangeBetween(Window.unboundedPreceding, -1))
+    quiet = F.unix_micros(F.min("first_ts").over(by_hour.rangeBetween(0, 0))) - F.unix_micros(before)
+    begins = F.when(F.coalesce(quiet >= quiet_hours * 3_600_000_000, F.lit(True)), F.col("hour"))
+    return (hours.withColumn("begins", begins).withColumn("run", F.max("begins").over(by_hour))
+                 .groupBy("word", "run").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+                                             F.sum("n").alias("count"), F.count_distinct("source").alias("sources")).drop("run"))
+
+
+def keyword_coverage_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every keyword's runs of coverage, each ended by an hour without it."""
+    return coverage_runs(log_records(spark, tables_dir))
+
+
+KEYWORD_COVERAGE_RUNS_SQL = WORDS_CTE + """, g AS (
+  SELECT word, source, ts,
+         coalesce(ts - lag(ts) OVER (PARTITION BY word ORDER BY ts) >= INTERVAL 1 HOUR, true) AS begins
+  FROM words WHERE ts IS NOT NULL
+), r AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY word ORDER BY ts RANGE UNBOUNDED PRECEDING) AS run FROM g
+)
+SELECT word, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS count, count(DISTINCT source) AS sources
+FROM r GROUP BY word, run"""
 
 
 def trending(hourly: DataFrame, k: int = 10, hours: int = 24) -> DataFrame:

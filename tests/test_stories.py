@@ -9,7 +9,7 @@ import re
 import brute
 from conftest import rowset
 from pulsewire.functions.keywords import stop_words
-from pulsewire.plans import coverage, dashboard, entities, headlines, keywords, world_events
+from pulsewire.plans import coverage, dashboard, entities, headlines, stories, world_events
 from pulsewire.session import read_table
 
 NAME_FIELDS = ("Actor1Name", "Actor2Name", "ActionGeo_FullName")
@@ -44,7 +44,7 @@ def test_story_clusters(spark, sf0001):
         expected.append((min(r["title"] for r in rows), len({r["title"] for r in rows}), len(rows),
                          len({r["source"] for r in rows} - {None}), ts, None if unnamed else source))
     assert len(expected) < len(titles)
-    assert rowset(keywords.story_clusters(spark, sf0001).collect()) == rowset(expected)
+    assert rowset(stories.story_clusters(spark, sf0001).collect()) == rowset(expected)
 
 
 def test_headline_event_context(spark, sf001):
