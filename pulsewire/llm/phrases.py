@@ -32,7 +32,7 @@ UNKNOWN = "und"
 PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 SPACES = " \t"
 #: Characters whose windows are counted at a time. Longer texts are cut at piece ends.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 10_000_000
 _PIECE_END = re.compile(f"[{PIECE_ENDS}]")
 _ENDS, _APART = np.zeros(256, bool), np.zeros(256, bool)
 _ENDS[list(PIECE_ENDS.encode())] = True
@@ -50,8 +50,8 @@ def stretches(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-def count_windows(texts: list[str], longest: int) -> list[pa.Array]:
-    """The different windows of some texts, a column for each word, and how often each occurs.
+def count_windows(texts: list[str], longest: int) -> tuple[pa.Array, np.ndarray]:
+    """The different windows of some texts, each word after a tab, and how often each occurs.
 
     A-Z count as a-z. Words are found and numbered with array operations over all texts at once.
     """
@@ -75,21 +75,19 @@ def count_windows(texts: list[str], longest: int) -> list[pa.Array]:
         columns.append(then)
     _, first, counts = np.unique(window, return_index=True, return_counts=True)
     named = pa.concat_arrays([pa.array([""]), coded.dictionary])
-    return [named.take(pa.array(column[first])) for column in columns] + [pa.array(counts.astype(np.int64))]
+    return pc.binary_join_element_wise("", *[named.take(pa.array(column[first])) for column in columns], "\t"), counts.astype(np.int64)
 
 
-def schema_of(words: list[str]) -> str:
-    """Columns of a table of counted windows."""
-    return f"lang string, {', '.join(f'{word} string' for word in words)}, n long"
+def windows(docs: DataFrame, longest: int) -> DataFrame:
+    """(window, n): the language and the words from each word on, a tab before each, counted in each slice.
 
-
-def windows(docs: DataFrame, words: list[str]) -> DataFrame:
-    """(lang, the given columns of words, n): the words from each word on, counted in each slice."""
+    As one text, the many different windows take the least room on their way between tasks.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted() -> Iterator[pa.RecordBatch]:
             for lang, texts in held.items():
-                columns = count_windows(texts, len(words))
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(columns[0]), pa.string()), *columns], names=["lang", *words, "n"])
+                found, counts = count_windows(texts, longest)
+                yield pa.RecordBatch.from_arrays([pc.binary_join_element_wise(lang, found, ""), pa.array(counts)], names=["window", "n"])
 
         held, chars = defaultdict(list), 0
         for batch in batches:
@@ -102,57 +100,56 @@ def windows(docs: DataFrame, words: list[str]) -> DataFrame:
                         held, chars = defaultdict(list), 0
         yield from counted()
 
-    return docs.select(F.coalesce("lang", F.lit(UNKNOWN)), "text").mapInArrow(run, schema_of(words))
+    return docs.select(F.coalesce("lang", F.lit(UNKNOWN)), "text").mapInArrow(run, "window string, n long")
+
+
+def without_last(found: pa.Array, k: int) -> pa.Array:
+    """Windows without their last ``k`` words."""
+    return pc.replace_substring_regex(found, rf"(?:\t[^\t]*){{{k}}}$", "") if k else found
 
 
-def starts(columns: list[pa.Array]) -> np.ndarray:
-    """Where rows begin that differ from the one before in any of the columns."""
-    differs = np.ones(len(columns[0]), bool)
-    if len(differs) > 1:
-        changes = [pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False) for column in columns]
-        differs[1:] = np.logical_or.reduce(changes)
+def starts(keys: pa.Array) -> np.ndarray:
+    """Where keys begin that differ from the one before."""
+    differs = np.ones(len(keys), bool)
+    if len(keys) > 1:
+        differs[1:] = pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)
     return np.flatnonzero(differs)
 
 
-def summed(columns: list[pa.Array], counts: np.ndarray) -> tuple[list[pa.Array], np.ndarray]:
+def summed(found: pa.Array, counts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Equal neighbours as one row."""
-    first = starts(columns)
-    return [column.take(pa.array(first)) for column in columns], np.add.reduceat(counts, first)
+    first = starts(found)
+    return (found, counts) if len(first) == len(counts) else (found.take(pa.array(first)), np.add.reduceat(counts, first))
 
 
-def cut_rare(counted: DataFrame, words: list[str], k: int, least: int) -> DataFrame:
+def cut_rare(counted: DataFrame, longest: int, k: int, least: int) -> DataFrame:
     """Sum up equal windows, and cut those whose first ``k`` words occur less than ``least`` times before the k-th.
 
     Rows are dealt by these words and read in their order, so a task holds one beginning's
     windows at a time. A frequent one comes as a row for each task before, not for each use.
     """
-    order = [words[0], "lang", *words[1:]]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns, counts = None, None
+        found, counts = pa.array([], pa.string()), np.array([], np.int64)
         for batch in itertools.chain(batches, [None]):
-            if batch is not None and batch.num_rows:
-                more = batch.columns[:-1]
-                columns = [pa.concat_arrays(pair) for pair in zip(columns, more)] if columns else more
-                added = batch.column(len(order)).to_numpy()
-                columns, counts = summed(columns, added if counts is None else np.concatenate([counts, added]))
-            if not columns:
+            if batch is not None:
+                found = pa.concat_arrays([found, batch.column(0)])
+                counts = np.concatenate([counts, batch.column(1).to_numpy()])
+            if not len(counts):
                 continue
-            groups = starts(columns[:k + 1])
+            found, counts = summed(found, counts)
+            groups = starts(without_last(found, longest - k))
             # The last beginning may go on in the next batch.
             done = len(counts) if batch is None else groups[-1]
             if not done:
                 continue
-            totals = np.add.reduceat(counts, groups)
-            rare = np.repeat(totals < least, np.diff(groups, append=len(counts)))[:done]
-            cut = [pc.if_else(pa.array(rare), "", column[:done]) if name in words[k - 1:] else column[:done]
-                   for name, column in zip(order, columns)]
-            cut, n = summed(cut, counts[:done])
-            columns, counts = [column[done:] for column in columns], counts[done:]
-            yield pa.RecordBatch.from_arrays([*cut, pa.array(n)], names=[*order, "n"])
+            rare = np.repeat(np.add.reduceat(counts, groups) < least, np.diff(groups, append=len(counts)))[:done]
+            cut = pc.binary_join_element_wise(without_last(found[:done], longest - k + 1), "\t" * (longest - k + 1), "")
+            whole, n = summed(pc.if_else(pa.array(rare), cut, found[:done]), counts[:done])
+            found, counts = found[done:], counts[done:]
+            yield pa.RecordBatch.from_arrays([whole, pa.array(n)], names=["window", "n"])
 
-    dealt = counted.select(*order, "n").repartition("lang", *words[:k]).sortWithinPartitions(*order)
-    return dealt.mapInArrow(run, dealt.schema).select(counted.columns)
+    return (counted.repartition(F.substring_index("window", "\t", k + 1)).sortWithinPartitions("window")
+                   .mapInArrow(run, "window string, n long"))
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
@@ -160,12 +157,15 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
 
     A phrase of no words stands for all words of its language.
     """
-    words = [f"w{k + 1}" for k in range(longest)]
-    counted = windows(docs, words)
+    counted = windows(docs, longest)
     for k in range(longest, 0, -1):
-        counted = cut_rare(counted, words, k, least)
+        counted = cut_rare(counted, longest, k, least)
+    words = [f"w{k + 1}" for k in range(longest)]
+    parts = counted.select(F.split("window", "\t").alias("parts"), "n").select(
+        F.array_join(F.slice("parts", F.lit(1), F.size("parts") - longest), "\t").alias("lang"),
+        *[F.element_at("parts", k - longest).alias(word) for k, word in enumerate(words)], "n")
     # Nulls stand for words that a row sums over, empty words for the ends of pieces and cuts.
-    sums = counted.rollup("lang", *words).agg(F.sum("n").alias("f"))
+    sums = parts.rollup("lang", *words).agg(F.sum("n").alias("f"))
     return (sums.select("lang", F.array_compact(F.array(*words)).alias("words"), "f")
                 .where(F.col("lang").isNotNull() & ~F.array_contains("words", "")))
 
