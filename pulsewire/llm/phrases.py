@@ -33,6 +33,8 @@ PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 SPACES = " \t"
 #: Characters whose windows are counted at a time. Longer texts are cut at piece ends.
 SLICE_CHARS = 10_000_000
+#: Tasks that share the windows with a common beginning of two words or more.
+SPREAD = 4
 _PIECE_END = re.compile(f"[{PIECE_ENDS}]")
 _ENDS, _APART = np.zeros(256, bool), np.zeros(256, bool)
 _ENDS[list(PIECE_ENDS.encode())] = True
@@ -148,8 +150,10 @@ def cut_rare(counted: DataFrame, longest: int, k: int, least: int) -> DataFrame:
             found, counts = found[done:], counts[done:]
             yield pa.RecordBatch.from_arrays([whole, pa.array(n)], names=["window", "n"])
 
-    return (counted.repartition(F.substring_index("window", "\t", k + 1)).sortWithinPartitions("window")
-                   .mapInArrow(run, "window string, n long"))
+    words = lambda count: F.substring_index("window", "\t", count + 1)
+    # Windows that are cut to the same two words or more should meet early, but a frequent pair not in one task.
+    dealt = [words(k - 1), F.pmod(F.xxhash64(words(k)), F.lit(SPREAD))] if k > 2 else [words(k)]
+    return counted.repartition(*dealt).sortWithinPartitions("window").mapInArrow(run, "window string, n long")
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
