@@ -32,9 +32,9 @@ UNKNOWN = "und"
 PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 SPACES = " \t"
 #: Characters whose windows are counted at a time. Longer texts are cut at piece ends.
-SLICE_CHARS = 10_000_000
+SLICE_CHARS = 14_000_000
 #: Tasks that share the windows with a common beginning of two words or more.
-SPREAD = 4
+SPREAD = 2
 _PIECE_END = re.compile(f"[{PIECE_ENDS}]")
 _ENDS, _APART = np.zeros(256, bool), np.zeros(256, bool)
 _ENDS[list(PIECE_ENDS.encode())] = True
