@@ -1,8 +1,8 @@
 """Bring conversations of different layouts into one chat format.
 
-A table's layout is known by its fingerprint, a hash of its nested field paths. It
-selects a mapping: expressions for the conversation's id and its turns. All turns are
-written with the same template,
+A table's layout is known by its fingerprint, a hash of its nested field paths. Mappings
+are kept by fingerprint: expressions for the conversation's id and its turns. All turns
+are written with the same template,
 
     <|im_start|>role
     text<|im_end|>
@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import combinations
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -39,7 +40,6 @@ class Layout(NamedTuple):
     by_turn: bool = False
 
 
-#: More particular layouts stand before those whose fields they include.
 LAYOUTS = (
     Layout(("conv_id", "turn", "role", "text"), "conv_id", "struct(turn, role, text)", by_turn=True),
     Layout(("conv_id", "messages[].role", "messages[].content"), "conv_id",
@@ -49,8 +49,9 @@ LAYOUTS = (
     Layout(("id", "instruction", "input", "output"), "id",
            "array(struct('user' as role, concat_ws('\\n\\n', instruction, nullif(input, '')) as text), "
            "struct('assistant' as role, output as text))"),
-    Layout(("id", "prompt", "response"), "id",
-           "array(struct('user' as role, prompt as text), struct('assistant' as role, response as text))"),
+    *(Layout(("id", asked, answered), "id",
+             f"array(struct('user' as role, {asked} as text), struct('assistant' as role, {answered} as text))")
+      for asked, answered in (("prompt", "response"), ("prompt", "completion"), ("question", "answer"), ("instruction", "output"))),
 )
 
 
@@ -70,15 +71,25 @@ def fingerprint(paths) -> str:
     return hashlib.sha256("\n".join(sorted(set(paths))).encode()).hexdigest()
 
 
+#: The layouts by fingerprint, and all field paths that any of them has.
+MAPPINGS = {fingerprint(layout.paths): layout for layout in LAYOUTS}
+KNOWN_PATHS = {path for layout in LAYOUTS for path in layout.paths}
+
+
 def layout_of(schema: T.StructType) -> Layout:
-    """The layout whose fingerprint the schema has, fields of no layout left out."""
-    paths = set(field_paths(schema))
-    known = {fingerprint(layout.paths): layout for layout in LAYOUTS}
-    for layout in LAYOUTS:
-        found = known.get(fingerprint(paths.intersection(layout.paths)))
-        if found is layout:
-            return layout
-    raise ValueError(f"no layout has the fields {sorted(paths)}")
+    """The layout that the schema's fingerprint selects.
+
+    Fields that no layout has are left out of the hash. If the rest has no mapping, further
+    fields are left out, as few as possible, so that a table may have columns of its own
+    under names that other layouts use.
+    """
+    paths = sorted(KNOWN_PATHS.intersection(field_paths(schema)))
+    most = max(len(layout.paths) for layout in LAYOUTS)
+    for size in range(min(len(paths), most), 0, -1):
+        for some in combinations(paths, size):
+            if (found := fingerprint(some)) in MAPPINGS:
+                return MAPPINGS[found]
+    raise ValueError(f"no layout has the fields {sorted(field_paths(schema))}")
 
 
 def canonical_turns(table: DataFrame) -> DataFrame:
