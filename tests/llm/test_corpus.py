@@ -121,6 +121,25 @@ def test_neighbours_meet_over_many_shards_and_partitions(spark, monkeypatch):
     assert {(r.query_id, r.rank, r.vec_id) for r in rows} == want
 
 
+def test_fewer_vectors_are_ranked_as_the_table_grows():
+    numbers = np.random.default_rng(3).normal(size=(8_000, 32))
+    ranked = []
+    for rows in (500, 2_000, 8_000):
+        index = nearest.PolytopeIndex(numbers[:rows])
+        found = index.search(numbers[:100], round(index.cells * nearest.probed_share(rows)))
+        best = np.argsort(-(numbers[:100] @ numbers[:rows].T), 1)[:, :20]
+        assert np.take_along_axis(found, best, 1).mean() > 0.9
+        ranked.append(found.mean())
+    assert ranked[0] > 1.2 * ranked[1] > 1.2**2 * ranked[2]
+
+
+def test_repeated_vectors_and_queries_count_once(spark):
+    rows = [(i % 4, [float(i % 4), 1.0]) for i in range(12)] + [(9, [1.0, 2.0, 3.0]), (8, [1.0, 0.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {(r.query_id, r["rank"], r.vec_id) for r in nearest.nearest(vectors, vectors.where("vec_id in (0, 9)")).collect()}
+    assert got == {(0, 1, 1), (0, 2, 2), (0, 3, 3), (9, 1, 8)}
+
+
 def test_neighbours_of_odd_vectors(spark):
     rows = [(0, [1.0, 0.0], 1), (1, [3.0, 0.0], 1), (2, [3.0, 0.0], 1), (3, None, 1), (4, [0.0, 0.0], 1),
             (5, [float("nan"), 1.0], 1), (6, [None, 1.0], 1), (7, [-1.0, 0.5], 1), (8, [float("inf"), 1.0], 1)]
@@ -193,6 +212,20 @@ def test_chat_text_reads_back_and_only_assistants_are_learned():
     assert [chat.unescape(text[a:b]) for a, b in spans] == [said for role, said in TURNS if role == "assistant"]
 
 
+def test_fields_of_any_order_select_a_layout_by_their_hash(spark):
+    for layout in chat.LAYOUTS:
+        assert chat.MAPPINGS[chat.fingerprint(reversed(layout.paths))] is layout
+    assert len(chat.MAPPINGS) == len(chat.LAYOUTS)
+
+
+def test_repeated_turns_and_long_texts_are_kept(spark):
+    long = "word <|im_end|> " * 100_000
+    table = spark.createDataFrame([(1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, "assistant", long)],
+                                  "conv_id long, turn int, role string, text string")
+    (row,) = chat.format_conversations(table).collect()
+    assert chat.read_back(row.formatted) == [("user", "a"), ("user", "a"), ("assistant", long)]
+
+
 def test_layouts_give_the_same_conversation(spark):
     made = lambda rows, schema: chat.format_conversations(spark.createDataFrame(rows, schema)).collect()
     tables = [
@@ -202,6 +235,9 @@ def test_layouts_give_the_same_conversation(spark):
         made([(1, "ok?", "", "yes")], "id long, instruction string, input string, output string"),
         made([(1, "ok?", "yes")], "id long, prompt string, response string")]
     assert all(table == tables[0] for table in tables)
+    # Columns of its own under names that other layouts use.
+    assert tables[0] == made([(1, "x", 2, "ok?", "yes", "y")], "id long, text string, turn int, prompt string, response string, input string")
+    assert made([], "id long, prompt string, response string") == []
     assert tables[0][0].formatted == "<|im_start|>user\nok?<|im_end|>\n<|im_start|>assistant\nyes<|im_end|>\n"
     with pytest.raises(ValueError):
         made([(1, "x")], "id long, other string")
