@@ -167,3 +167,16 @@ def test_new_articles_are_announced_once(spark, tmp_dir):
             .awaitTermination()
     got = sorted((r.url, r.title, r.batch_file, r.line_no) for r in new_articles.announced_articles(spark, tmp_dir).collect())
     assert got == [("u1", "First", "p/0.json", 1), ("u2", None, "p/1.json", 1), ("u3", "New", "p/2.json", 2)]
+
+
+def test_counts_of_small_batches_keep_their_state_in_few_partitions(spark, tmp_dir):
+    landing = os.path.join(tmp_dir, "landing")
+    land(spark, landing, FILES[:1])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    queries = [*live.start_live_views(spark, landing, tmp_dir, available_now=True).values(),
+               jobs.start_hourly_volume_updates(spark, landing, tmp_dir, available_now=True),
+               jobs.start_hourly_keyword_updates(spark, landing, tmp_dir, available_now=True)]
+    for query in queries:
+        query.awaitTermination()
+        assert query.recentProgress[0]["stateOperators"][0]["numShufflePartitions"] == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
