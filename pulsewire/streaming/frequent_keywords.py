@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pulsewire.plans.keywords import count_keywords
 from pulsewire.session import path_exists, subfolders
 from pulsewire.streaming.jobs import _run
-from pulsewire.streaming.live import MAX_FILES_PER_TRIGGER, headline_stream
+from pulsewire.streaming.live import headline_stream
 
 ROOM = 4000
 #: A word leads with at least one in so many of all occurrences.
@@ -51,7 +51,7 @@ def _summary_before(spark: SparkSession, table_dir: str, batch_id: int | None =
 
 
 def start_frequent_keywords(spark: SparkSession, landing_dir: str, state_dir: str, available_now: bool = False,
-                            max_files_per_trigger: int = MAX_FILES_PER_TRIGGER, room: int = ROOM) -> StreamingQuery:
+                            max_files_per_trigger: int | None = None, room: int = ROOM) -> StreamingQuery:
     """Publish a summary of the log's keywords after each trigger, as a small table of its own.
 
     A batch that is run again after a restart starts from the summary before it, so no file

@@ -169,6 +169,17 @@ def test_new_articles_are_announced_once(spark, tmp_dir):
     assert got == [("u1", "First", "p/0.json", 1), ("u2", None, "p/1.json", 1), ("u3", "New", "p/2.json", 2)]
 
 
+def test_small_files_share_a_micro_batch_where_grouping_is_free(spark, tmp_dir):
+    from pulsewire.streaming import frequent_keywords
+    landing = os.path.join(tmp_dir, "landing")
+    # Made-up log: more files than a micro-batch of the live views takes.
+    land(spark, landing, [(f"p/{n}.json", [rec("wire-a", "Oil talks", None)]) for n in range(7)])
+    for start in (frequent_keywords.start_frequent_keywords,):
+        query = start(spark, landing, tmp_dir, available_now=True)
+        query.awaitTermination()
+        assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [7]
+
+
 def test_counts_of_small_batches_keep_their_state_in_few_partitions(spark, tmp_dir):
     landing = os.path.join(tmp_dir, "landing")
     land(spark, landing, FILES[:1])
