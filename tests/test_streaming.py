@@ -174,7 +174,7 @@ def test_small_files_share_a_micro_batch_where_grouping_is_free(spark, tmp_dir):
     landing = os.path.join(tmp_dir, "landing")
     # Made-up log: more files than a micro-batch of the live views takes.
     land(spark, landing, [(f"p/{n}.json", [rec("wire-a", "Oil talks", None)]) for n in range(7)])
-    for start in (frequent_keywords.start_frequent_keywords,):
+    for start in (frequent_keywords.start_frequent_keywords, jobs.start_sliding_volume):
         query = start(spark, landing, tmp_dir, available_now=True)
         query.awaitTermination()
         assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [7]
