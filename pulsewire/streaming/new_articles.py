@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from pulsewire._shipping import ship_by_value
-from pulsewire.streaming.jobs import append_batches, read_batches
-from pulsewire.streaming.live import MAX_FILES_PER_TRIGGER, headline_stream
 
-ship_by_value(__name__)
+from pulsewire.streaming.jobs import _batch_writer, _run, read_batches
+from pulsewire.streaming.live import DISK_STATE, headline_stream
 
 ARTICLE_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
@@ -27,31 +21,27 @@ ARTICLE_SCHEMA = T.StructType([
 ])
 
 
-def first_sighting(key: tuple, sightings: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The first of an article's sightings, unless an earlier batch had the article."""
-    if state.exists:
-        return
-    order, first = ["seen_at", "batch_file", "line_no"], None
-    for some in sightings:
-        best = some.sort_values(order).head(1)
-        first = best if first is None else pd.concat([first, best]).sort_values(order).head(1)
-    state.update((True,))
-    yield first
-
-
 def start_new_articles(spark: SparkSession, landing_dir: str, state_dir: str, available_now: bool = False,
-                       max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each (source, url) to the article table at its first sighting.
 
-    All that is kept between batches is a mark for each article, so a batch costs what it
+    What is kept between batches is each article's first sighting, so a batch costs what it
     holds, however many articles there are. Records without source or url are no articles.
     """
-    records = headline_stream(spark, landing_dir, max_files_per_trigger).where("source is not null and url <> ''")
-    articles = (records.withColumnRenamed("written_at", "seen_at").select(*ARTICLE_SCHEMA.names)
-                       .groupBy("source", "url")
-                       .applyInPandasWithState(first_sighting, ARTICLE_SCHEMA, "seen boolean", "append",
-                                               GroupStateTimeout.NoTimeout))
-    return append_batches(articles, "new_articles", state_dir, available_now)
+    records = (headline_stream(spark, landing_dir, max_files_per_trigger).where("source is not null and url <> ''")
+               .withColumnRenamed("written_at", "seen_at"))
+    # All records of a batch have the same current time, also when the batch is run again.
+    sightings = (records.withColumn("read_at", F.current_timestamp()).groupBy("source", "url")
+                        .agg(F.min(F.struct("seen_at", "batch_file", "line_no", "title", "ts")).alias("first"),
+                             F.min("read_at").alias("first_read"), F.max("read_at").alias("last_read")))
+
+    def new_ones(batch: DataFrame, _id: int) -> DataFrame:
+        """A batch updates all articles that it holds. Those never read before it are new."""
+        return batch.where("first_read = last_read").select("source", "url", "first.*").select(*ARTICLE_SCHEMA.names)
+
+    writer = (sightings.writeStream.outputMode("update")
+              .foreachBatch(_batch_writer(f"{state_dir}/tables/new_articles", new_ones)))
+    return _run(writer, "new_articles", state_dir, available_now, DISK_STATE)
 
 
 def announced_articles(spark: SparkSession, state_dir: str) -> DataFrame:
