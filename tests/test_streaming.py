@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import json
 import os
+import zipfile
 
 from pulsewire.plans.headlines import count_by_hour, count_by_source
 from pulsewire.plans.keywords import count_keywords
@@ -195,3 +197,18 @@ def test_counts_of_small_batches_keep_their_state_in_few_partitions(spark, tmp_d
         query.awaitTermination()
         assert query.recentProgress[0]["stateOperators"][0]["numShufflePartitions"] == 4
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_small_archives_share_a_micro_batch(spark, tmp_dir):
+    landing = os.path.join(tmp_dir, "downloads")
+    # Made-up downloads: seven archives of one event each, the first one fetched twice.
+    for n in range(8):
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w") as archive:
+            archive.writestr("export.csv", "\t".join([f"{n}"] + ["x"] * 60) + "\n")
+        rows = [(f"http://a/{n % 7}.zip", dt.datetime(2024, 1, 1, n), bytearray(packed.getvalue()))]
+        spark.createDataFrame(rows, jobs.ARCHIVE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    query = jobs.start_event_loading(spark, landing, tmp_dir, available_now=True)
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
+    assert sorted(r.GLOBALEVENTID for r in jobs.loaded_events(spark, tmp_dir).collect()) == [str(n) for n in range(7)]
