@@ -156,3 +156,23 @@ def test_last_path_part(spark):
     urls = {"https://a.example/x/oil-price?q=/z#/y": "oil-price", "https://a.example/x//": "x", "https://a.example": "", "https://a.example/?a/b": "", "http://h#/f/g": ""}
     table = spark.createDataFrame(list(urls.items()), "u string, part string")
     assert table.where(coverage.last_path_part(F.col("u")) != F.col("part")).count() == 0
+
+
+def test_best_title_shares_one_heavy_word_or_several_light_ones(spark):
+    # Made-up words: "w" ones are in many titles, "rare" in one.
+    common = [f"w{n}" for n in range(9)]
+    titles = [("rare alone", ["rare"]), ("b same words", ["w0", "w1", "w2"]), ("a same words", ["w0", "w1", "w2"])]
+    titles += [(f"filler {n}", sorted({common[n % 9], common[(n * 2 + 3) % 9], common[(n * 5 + 1) % 9]})) for n in range(40)]
+    addresses = [("u://one", ["rare", "w3", "w4"]), ("u://three", ["w0", "w1", "w2"]), ("u://few", ["w0", "w1"]), ("u://none", ["x", "y", "z"])]
+    n, known = len(titles), {word for _, words in titles for word in words}
+    square = {word: math.log((n + 1) / (sum(word in words for _, words in titles) + 1)) ** 2 for word in known}
+    expected = {}
+    for url, words in addresses:
+        own = [word for word in words if word in known]
+        cosine = lambda other: sum(square[w] for w in own if w in other) / math.sqrt(sum(square[w] for w in own) * sum(square[w] for w in other))
+        best = min(((-round(cosine(other), 9), title) for title, other in titles), default=None) if len(own) > 2 else (0, "")
+        if best[0] <= -0.5:
+            expected[url] = best[1]
+    frames = [spark.createDataFrame(rows, f"{name} string, words array<string>") for name, rows in (("source_url", addresses), ("title", titles))]
+    assert {r.source_url: r.headline for r in coverage.best_titles(*frames).collect()} == expected
+    assert expected == {"u://one": "rare alone", "u://three": "a same words"}
