@@ -65,9 +65,14 @@ def count_windows(texts: list[str], longest: int) -> tuple[pa.Array, np.ndarray]
     offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
     words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[~apart])])
     coded = words.dictionary_encode()
+    # Words are numbered in their order, so that windows leave sorted: neighbours have long beginnings
+    # in common and take less room when compressed.
+    order = pc.array_sort_indices(coded.dictionary).to_numpy()
+    numbers = np.empty(len(order), np.int64)
     # Word numbers from 1; a place beyond the piece's end has number 0.
-    own = coded.indices.to_numpy().astype(np.int64) + 1
-    columns, window, size = [own], own, len(coded.dictionary) + 1
+    numbers[order] = np.arange(1, len(order) + 1)
+    own = numbers[coded.indices.to_numpy()]
+    columns, window, size = [own], own, len(order) + 1
     for k in range(1, longest):
         then = np.zeros_like(own)
         then[:-k] = np.where(piece[k:] == piece[:-k], own[k:], 0)
@@ -76,7 +81,7 @@ def count_windows(texts: list[str], longest: int) -> tuple[pa.Array, np.ndarray]
         window = window * size + then
         columns.append(then)
     _, first, counts = np.unique(window, return_index=True, return_counts=True)
-    named = pa.concat_arrays([pa.array([""]), coded.dictionary])
+    named = pa.concat_arrays([pa.array([""]), coded.dictionary.take(pa.array(order))])
     return pc.binary_join_element_wise("", *[named.take(pa.array(column[first])) for column in columns], "\t"), counts.astype(np.int64)
 
 

@@ -4,7 +4,7 @@ import re
 from collections import Counter
 
 from conftest import rowset
-from pulsewire.llm.phrases import collocations
+from pulsewire.llm.phrases import collocations, count_windows
 
 
 def plain_collocations(docs, longest, least, k):
@@ -57,3 +57,10 @@ def test_large_counts_are_exact(spark):
     rows = [("en", often), ("en", "a. b")]
     assert rowset(collocations(spark.createDataFrame(rows, "lang string, text string"), 2, k=1).collect()) == \
         rowset(plain_collocations(rows, 2, 10, 1))
+
+
+def test_windows_leave_in_order():
+    found, counts = count_windows(["b a c b a. a b", "c a B a"], 2)
+    words = [window.split("\t")[1:] for window in found.to_pylist()]
+    assert words == sorted(words) and ["b", "a"] in words
+    assert sum(counts) == 11
