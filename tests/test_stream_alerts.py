@@ -99,3 +99,13 @@ def test_alerts_whichever_comes_first(spark, tmp_dir):
     ahead = [range(7), range(7, 9)], [range(1), range(1, 5)]
     for name, (titles, archives) in {"once": ([every[0]], [every[1]]), "log ahead": ahead}.items():
         assert rowset(run_alerts(spark, f"{tmp_dir}/{name.replace(' ', '-')}", titles, archives).collect()) == rowset(expected), name
+
+
+def test_small_files_share_a_micro_batch_and_old_arrivals_are_forgotten(spark, tmp_dir):
+    rows = run_alerts(spark, tmp_dir, [[0, 1], [8], []], [[0], [2, 3], [4]]).collect()
+    assert len(rows) == 4
+    # Each start takes all that has landed in one micro-batch.
+    assert len([d for d in os.listdir(f"{tmp_dir}/tables/event_alerts") if d.startswith("batch_id=")]) == 3
+    waiting = f"{tmp_dir}/tables/awaiting_match/v{2:010d}"
+    assert [r.batch_file for r in spark.read.parquet(f"{waiting}/headlines").collect()] == ["f8"]
+    assert [r.archive_url for r in spark.read.parquet(f"{waiting}/events").collect()] == ["u3"]
