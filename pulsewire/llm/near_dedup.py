@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsewire.llm.shingles import shingle_sets
+from pulsewire.llm.words import forget_words
 from pulsewire.llm.workers import read_corpus, text_slices
 from pulsewire.operators.components import group_components
 from pulsewire.session import temporary_folder
@@ -119,11 +120,15 @@ def link_block(ids: np.ndarray, sets: list[np.ndarray], similarity: int = SIMILA
         part = np.zeros((len(rows), 2048), np.float32)
         part[owners[a:b], places[a:b] - start] = 1
         common += part @ part.T
-    common = common.astype(np.int64)
-    linked = near[np.ix_(rows, rows)] & (100 * common >= similarity * (sizes[:, None] + sizes[None, :] - common))
+    linked = near[np.ix_(rows, rows)]
+    # The products need 64 bits. A strip of rows at a time, they take little memory.
+    for start in range(0, len(rows), 128):
+        strip = slice(start, start + 128)
+        both = common[strip].astype(np.int64)
+        linked[strip] &= 100 * both >= similarity * (sizes[strip, None] + sizes[None, :] - both)
     own = ids[rows]
     while True:
-        least = np.minimum(own, np.where(linked, own[None, :], np.iinfo(np.int64).max).min(1))
+        least = np.minimum(own, np.broadcast_to(own, linked.shape).min(1, where=linked, initial=np.iinfo(np.int64).max))
         if (least == own).all():
             break
         own = least
@@ -141,6 +146,7 @@ def links(docs: DataFrame, dealt: DataFrame, similarity: int = SIMILARITY) -> Da
                 names=["doc_id", "shingles"])
 
     def compare(block: pa.Table) -> pa.Table:
+        forget_words()
         ids = block["doc_id"].to_numpy()
         shingles = [row.values.to_numpy().view(np.uint64) for row in block["shingles"]]
         kept = [i for i, s in enumerate(shingles) if len(s)]

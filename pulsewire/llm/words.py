@@ -95,3 +95,8 @@ def json_encoder(model: bytes) -> WordEncoder:
         return array("I", tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
 
     return WordEncoder(encode_part)
+
+
+def forget_words() -> None:
+    """Free the encoders that this worker process keeps for its next task, for one that needs the memory itself."""
+    json_encoder.cache_clear()

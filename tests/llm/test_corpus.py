@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -286,3 +287,16 @@ def test_pipeline_keeps_texts_when_no_language_is_labelled(spark):
     rows = [(0, "A plain text", None), (1, "12 34!", None), (2, None, None), (3, "Ещё текст", None), (None, "No id", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 3}
+
+
+def test_large_blocks_of_near_copies_take_little_memory():
+    # Made-up shingles: variants of five texts.
+    rng, n = np.random.default_rng(1), 1500
+    base = rng.integers(1, 2**63, (5, 200), np.uint64)
+    sets = [np.unique(base[i % 5][rng.permutation(200)[:rng.integers(185, 200)]]) for i in range(n)]
+    tracemalloc.start()
+    found = near_dedup.link_block(np.arange(n), sets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == [i % 5 for i in range(n)]
+    assert peak < 28 * n * n
